@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lockerlake.sources.files import remove_own
+
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -56,3 +58,27 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def rewrite_in_place(spark: SparkSession, path: str, schema: T.StructType, transform) -> None:
+    """Replace the table at ``path`` by ``transform`` of its rows.
+
+    Spark cannot overwrite a path that the same query reads, so the new rows
+    are written to a staging folder first and copied over the old ones from
+    there; the staging folder is removed afterwards.
+    """
+    staging = f"{path.rstrip('/')}_rewrite-{uuid.uuid4().hex[:12]}"
+    transform(read_parquet(spark, path, schema)).write.parquet(staging)
+    read_parquet(spark, staging, schema).write.mode("overwrite").parquet(path)
+    remove_own(spark, staging)
+
+
+def compact_partitions(spark: SparkSession, source: str, target: str, partition: str) -> None:
+    """Copy a partitioned table into few files of similar size per partition.
+
+    The ``rebalance`` hint lets adaptive execution cut each partition value's
+    rows into chunks of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``,
+    so a large day is split over several files and a small one stays whole.
+    """
+    rows = spark.read.parquet(source)
+    rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(target)
