@@ -22,6 +22,7 @@ from lockerlake.jobs.params import (
     RUN_TS_THROUGH,
     end_of_day,
 )
+from lockerlake.jobs.report import INIT_CONSENT_HISTORY_SQL, USER_REPORT_SQL, feed_ctes, report_as_of_sql
 from lockerlake.operators.merge import delete_where
 from lockerlake.plans import incremental, runs
 from lockerlake.plans.runs import Lake
@@ -301,3 +302,152 @@ def backfill_rerun(spark, data_dir, grown_day=BATCH_AFTER + _dt.timedelta(days=3
     )
     runs.rerun_from(spark, lake, grown_day, through, end_of_day)
     return lake.read(spark, runs.USER_REPORT, through)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+
+def _d(day: _dt.date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
+def _ts(value: _dt.datetime) -> str:
+    return f"TIMESTAMPTZ '{value.isoformat()}'"
+
+
+_A, _B, _RA, _RB = _d(BATCH_AFTER), _d(BATCH_THROUGH), _ts(RUN_TS_AFTER), _ts(RUN_TS_THROUGH)
+
+LAND_DELIVERY_BATCHES_SQL = "SELECT landing_date, count(*) AS num_rows FROM parcel_deliveries GROUP BY 1"
+LAND_CONSENT_BATCHES_SQL = "SELECT landing_date, count(*) AS num_rows FROM consent_events GROUP BY 1"
+
+COMPACT_BRONZE_PARTITIONS_SQL = (
+    "SELECT user_id, parcel_locker_id, timestamp, landing_date AS ingest_date FROM parcel_deliveries"
+)
+
+RUN_INIT_SQL = USER_REPORT_SQL
+RUN_DAILY_SQL = report_as_of_sql(BATCH_THROUGH)
+DAILY_USER_REPORT_SQL = RUN_DAILY_SQL
+DAILY_FOLD_REPORT_SQL = USER_REPORT_SQL
+BACKFILL_RERUN_SQL = RUN_DAILY_SQL
+
+DAILY_CONSENT_HISTORY_SQL = INIT_CONSENT_HISTORY_SQL.replace(feed_ctes(), feed_ctes(BATCH_THROUGH))
+
+BATCH_CTES_SQL = f"""
+, fa AS (
+  SELECT user_id, parcel_locker_id AS locker, timestamp AS ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp, parcel_locker_id) AS rn
+        FROM d WHERE landing_date <= {_A}) WHERE rn = 1
+), moved AS (
+  SELECT f.user_id, fa.user_id IS NULL AS is_new,
+         fa.user_id IS NULL OR fa.ts <> f.timestamp OR fa.locker <> f.parcel_locker_id AS changed
+  FROM firsts f LEFT JOIN fa ON fa.user_id = f.user_id
+), consent_batch AS (SELECT DISTINCT user_id FROM c WHERE landing_date > {_A})
+"""
+
+_WITH_BATCH = "WITH" + feed_ctes(BATCH_THROUGH) + BATCH_CTES_SQL
+
+DAILY_FIRST_DELIVERY_SQL = (
+    _WITH_BATCH
+    + f"""SELECT f.user_id, f.parcel_locker_id AS id_parcel_locker_first_used, f.day AS date_first_received_parcel,
+       f.timestamp AS timestamp_first_received_parcel,
+       CASE WHEN m.is_new THEN 'append' WHEN m.changed THEN 'update' ELSE 'init' END AS changed_method,
+       CASE WHEN m.changed THEN {_RB} ELSE {_RA} END AS changed_timestamp
+FROM firsts f JOIN moved m ON m.user_id = f.user_id"""
+)
+
+DAILY_LOCKER_USAGE_SQL = (
+    _WITH_BATCH
+    + f"""SELECT user_id, parcel_locker_id, count(*) AS count,
+       CASE WHEN count(*) FILTER (WHERE landing_date <= {_A}) = 0 THEN 'append'
+            WHEN count(*) FILTER (WHERE landing_date > {_A}) > 0 THEN 'update' ELSE 'init' END AS changed_method,
+       CASE WHEN count(*) FILTER (WHERE landing_date > {_A}) > 0 THEN {_RB} ELSE {_RA} END AS changed_timestamp
+FROM d GROUP BY user_id, parcel_locker_id"""
+)
+
+DAILY_CONSENT_AT_FIRST_SQL = (
+    _WITH_BATCH
+    + f"""SELECT a.user_id, coalesce(a.marketing_consent, false) AS if_marketing_consent_when_first_parcel,
+       a.start_timestamp, a.end_timestamp, a.day AS date_first_received_parcel,
+       CASE WHEN m.is_new THEN 'append' WHEN m.changed OR b.user_id IS NOT NULL THEN 'update' ELSE 'init' END
+         AS changed_method,
+       CASE WHEN m.changed OR b.user_id IS NOT NULL THEN {_RB} ELSE {_RA} END AS changed_timestamp
+FROM at_first a JOIN moved m ON m.user_id = a.user_id LEFT JOIN consent_batch b ON b.user_id = a.user_id"""
+)
+
+CHANGED_SILVER_ROWS_SQL = f"SELECT * FROM ({DAILY_FIRST_DELIVERY_SQL}) WHERE changed_method IN ('update', 'append')"
+UNTOUCHED_SINCE_INIT_SQL = f"SELECT * FROM ({DAILY_LOCKER_USAGE_SQL}) WHERE changed_method = 'init'"
+DELETE_APPENDED_CONSENT_ROWS_SQL = (
+    f"SELECT * FROM ({DAILY_CONSENT_AT_FIRST_SQL}) WHERE changed_method IS DISTINCT FROM 'append'"
+)
+
+UPDATED_OR_NEW_ROWS_AS_CODED_SQL = f"""
+WITH p AS (
+  SELECT user_id, parcel_locker_id, min(landing_date) AS first_land, max(landing_date) AS last_land
+  FROM parcel_deliveries
+  WHERE user_id IS NOT NULL AND parcel_locker_id IS NOT NULL AND timestamp IS NOT NULL AND landing_date <= {_B}
+  GROUP BY 1, 2
+)
+SELECT DISTINCT user_id FROM p
+WHERE last_land > {_A} AND (first_land < last_land OR last_land = {_B})
+"""
+
+
+def _report_by_day_sql() -> str:
+    """The report as of every landing day, keyed by ``snap``, in one statement."""
+    return """
+days AS (SELECT DISTINCT landing_date AS snap FROM parcel_deliveries
+         UNION SELECT DISTINCT landing_date FROM consent_events),
+d AS (SELECT s.snap, p.user_id, p.parcel_locker_id, p.timestamp FROM parcel_deliveries p JOIN days s ON p.landing_date <= s.snap
+      WHERE p.user_id IS NOT NULL AND p.parcel_locker_id IS NOT NULL AND p.timestamp IS NOT NULL),
+c AS (SELECT s.snap, e.user_id, e.marketing_consent, e.timestamp FROM consent_events e JOIN days s ON e.landing_date <= s.snap
+      WHERE e.user_id IS NOT NULL AND e.marketing_consent IS NOT NULL AND e.timestamp IS NOT NULL),
+firsts AS (
+  SELECT snap, user_id, parcel_locker_id, timestamp, CAST(timezone('UTC', timestamp) AS DATE) AS day
+  FROM (SELECT *, row_number() OVER (PARTITION BY snap, user_id ORDER BY timestamp, parcel_locker_id) AS rn FROM d)
+  WHERE rn = 1
+),
+counts AS (SELECT snap, user_id, parcel_locker_id, count(*) AS n FROM d GROUP BY 1, 2, 3),
+top2 AS (
+  SELECT snap, user_id, max(CASE WHEN rn = 1 THEN parcel_locker_id END) AS pl1,
+                        max(CASE WHEN rn = 2 THEN parcel_locker_id END) AS pl2
+  FROM (SELECT *, row_number() OVER (PARTITION BY snap, user_id ORDER BY n DESC, parcel_locker_id) AS rn FROM counts)
+  GROUP BY 1, 2
+),
+hist AS (
+  SELECT snap, user_id, marketing_consent, timestamp AS t0,
+         lead(timestamp) OVER (PARTITION BY snap, user_id ORDER BY timestamp, marketing_consent DESC) AS t1
+  FROM c
+),
+cohorts AS (SELECT snap, day, count(*) AS size FROM firsts GROUP BY 1, 2),
+report AS (
+  SELECT f.snap, f.user_id, f.parcel_locker_id AS id_parcel_locker_first_used, f.day AS date_first_received_parcel,
+         t.pl1 AS most_frequent_pl, t.pl2 AS second_most_frequent_pl,
+         coalesce(h.marketing_consent, false) AS if_marketing_consent_when_first_parcel,
+         k.size AS num_users_when_first_parcel,
+         coalesce(n.marketing_consent, false) AS if_marketing_consent_when_reporting
+  FROM firsts f JOIN top2 t ON t.snap = f.snap AND t.user_id = f.user_id
+  JOIN cohorts k ON k.snap = f.snap AND k.day = f.day
+  LEFT JOIN hist h ON h.snap = f.snap AND h.user_id = f.user_id AND h.t0 <= f.timestamp
+       AND (h.t1 IS NULL OR f.timestamp < h.t1)
+  LEFT JOIN hist n ON n.snap = f.snap AND n.user_id = f.user_id AND n.t1 IS NULL
+),
+ordered AS (SELECT snap, lag(snap) OVER (ORDER BY snap) AS prev FROM days)
+"""
+
+
+REPORT_CHANGE_FEED_SQL = (
+    "WITH"
+    + _report_by_day_sql()
+    + """SELECT r.snap AS snapshot_date, r.user_id, r.id_parcel_locker_first_used, r.date_first_received_parcel,
+       r.most_frequent_pl, r.second_most_frequent_pl, r.if_marketing_consent_when_first_parcel,
+       r.num_users_when_first_parcel, r.if_marketing_consent_when_reporting,
+       CASE WHEN p.user_id IS NULL THEN 'append' ELSE 'update' END AS change_kind
+FROM report r JOIN ordered o ON o.snap = r.snap
+LEFT JOIN report p ON p.snap = o.prev AND p.user_id = r.user_id
+WHERE p.user_id IS NULL
+   OR (r.id_parcel_locker_first_used, r.date_first_received_parcel, r.most_frequent_pl, r.second_most_frequent_pl,
+       r.if_marketing_consent_when_first_parcel, r.num_users_when_first_parcel, r.if_marketing_consent_when_reporting)
+      IS DISTINCT FROM
+      (p.id_parcel_locker_first_used, p.date_first_received_parcel, p.most_frequent_pl, p.second_most_frequent_pl,
+       p.if_marketing_consent_when_first_parcel, p.num_users_when_first_parcel, p.if_marketing_consent_when_reporting)"""
+)

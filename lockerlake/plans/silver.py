@@ -77,8 +77,13 @@ def init_first_delivery(deliveries: DataFrame, run_ts) -> DataFrame:
     return stamp_change(first_deliveries(deliveries), INIT, run_ts)
 
 
+def usage_counts_table(deliveries: DataFrame) -> DataFrame:
+    """Valid rows per user and locker: ``user_id, parcel_locker_id, count``."""
+    return usage_counts(deliveries, "user_id", "parcel_locker_id")
+
+
 def init_locker_usage(deliveries: DataFrame, run_ts) -> DataFrame:
-    return stamp_change(usage_counts(deliveries, "user_id", "parcel_locker_id"), INIT, run_ts)
+    return stamp_change(usage_counts_table(deliveries), INIT, run_ts)
 
 
 def consent_history(consents: DataFrame) -> DataFrame:

@@ -82,3 +82,16 @@ def compact_partitions(spark: SparkSession, source: str, target: str, partition:
     """
     rows = spark.read.parquet(source)
     rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(target)
+
+
+def overwrite_merge_schema(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by ``rows``, widening its schema.
+
+    The stored columns keep their order and come first, followed by the columns
+    only ``rows`` has; stored columns that ``rows`` lacks become NULL. Only the
+    stored schema is read, never its rows, so the write does not read its own
+    target.
+    """
+    stored = spark.read.parquet(path).schema
+    widened = spark.createDataFrame([], stored).unionByName(rows, allowMissingColumns=True)
+    widened.write.mode("overwrite").parquet(path)
