@@ -4,6 +4,7 @@ Layout under a lake root::
 
     bronze/deliveries/ingest_date=YYYY-MM-DD/   every landed delivery row
     bronze/consents/ingest_date=YYYY-MM-DD/     every landed consent row
+    work/<name>/snapshot_date=YYYY-MM-DD/       per-run key lists (changed first deliveries, users to refresh)
     silver/<table>/snapshot_date=YYYY-MM-DD/    state after the run of that day
     gold/user_report/snapshot_date=YYYY-MM-DD/
 
@@ -124,6 +125,17 @@ class Lake:
     def write(self, df: DataFrame, table: str, day: _dt.date) -> None:
         df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(self.snapshot_path(table, day))
 
+    def keep(self, df: DataFrame, name: str, day: _dt.date) -> DataFrame:
+        """Write a run's intermediate result under ``work/`` and return it read back.
+
+        Used for small per-run key lists that several later writes join with:
+        they are computed once instead of once per consumer, and the consumers'
+        plans start from stored files rather than from the whole lineage.
+        """
+        path = f"{self.root}/work/{name}/snapshot_date={day.isoformat()}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def read_all(self, spark: SparkSession, table: str) -> DataFrame:
         """Every snapshot of a table, with its ``snapshot_date`` column."""
         schema = T.StructType(SCHEMAS[table].fields + [T.StructField("snapshot_date", T.DateType())])
@@ -221,12 +233,12 @@ def apply_daily(spark: SparkSession, lake: Lake, after: _dt.date, through: _dt.d
         )
         firsts = lake.read(spark, FIRST_DELIVERY, through)
         history = lake.read(spark, CONSENT_HISTORY, through)
-        changes = incremental.first_delivery_changes(state_first, batch)
+        changes = lake.keep(incremental.first_delivery_changes(state_first, batch), "first_delivery_changes", through)
         at_first = incremental.daily_consent_at_first(
             lake.read(spark, CONSENT_AT_FIRST, after), firsts, history, changes, consent_batch, run_ts
         )
         lake.write(at_first, CONSENT_AT_FIRST, through)
-        refresh = incremental.users_to_refresh(firsts, changes, batch, consent_batch)
+        refresh = lake.keep(incremental.users_to_refresh(firsts, changes, batch, consent_batch), "users_to_refresh", through)
         report = incremental.daily_user_report(
             lake.read(spark, USER_REPORT, after),
             firsts,

@@ -43,18 +43,29 @@ def land_batches(rows: DataFrame, root: str, columns: list[str], day_col: str =
 
     All days are written by one job, partitioned by day into a staging folder
     whose day folders are then moved into place, so the source is scanned once
-    however many days it spans. If any target day folder already exists, the
-    call fails before writing anything.
+    however many days it spans. The days are read from the staging folder's
+    partition directories, not from a second pass over the rows. Rows without
+    a day are not landed. If any target day folder already exists, the call
+    fails before moving anything into place.
     """
     spark = rows.sparkSession
-    days = sorted(r[0] for r in rows.select(day_col).distinct().collect() if r[0] is not None)
+    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    rows.select(*columns, day_col).write.partitionBy(day_col).parquet(staging)
+    prefix = f"{day_col}="
+    found = {}
+    for path in list_dirs(spark, f"{staging}/{prefix}*"):
+        value = path.rstrip("/").rsplit("/", 1)[1][len(prefix) :]
+        try:
+            found[_dt.date.fromisoformat(value)] = path
+        except ValueError:
+            continue
+    days = sorted(found)
     clashes = [day_dir(root, d) for d in days if path_exists(spark, day_dir(root, d))]
     if clashes:
+        remove_own(spark, staging)
         raise FileExistsError(f"landing directories already exist: {', '.join(clashes[:5])}")
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    rows.select(*columns, day_col).write.partitionBy(day_col).parquet(staging)
     for d in days:
-        move_dir(spark, f"{staging}/{day_col}={d.isoformat()}", day_dir(root, d))
+        move_dir(spark, found[d], day_dir(root, d))
     remove_own(spark, staging)
     return days
 
