@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,18 @@ from lockerlake.plans.storage import new_run_dir
 BLOCK_IDS = 1 << 20
 ROUNDS = 4
 #: Pairs are counted on every such place; all places are replaced.
-COUNT_EVERY = 4
+COUNT_EVERY = 8
 #: Counted places from which a pair gets a rule, and rules a round may add.
-FREQUENT = 16
+FREQUENT = 8
 RULES_PER_ROUND = 2_000
 END_ID = 2
 #: Characters of text whose ids a worker remembers.
-REMEMBERED = 16 << 20
+REMEMBERED = 10 << 20
+PARTS_PER_RUN = 500
 
 #: A blank before another blank or at the end: such texts aren't cut at every blank.
 _LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
-_BEFORE_WORD = re.compile(r"(?= \S)")
+_BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
 class Encoder:
@@ -47,7 +49,8 @@ class Encoder:
 
     The tokenizer starts a new piece at every blank that precedes a non-blank,
     and pieces are encoded on their own. So a text's ids are those of its
-    blank-separated parts, each of which is encoded once and remembered.
+    parts between such blanks. Parts not met before are strung together and
+    encoded in long runs; the tokens' lengths tell where each part ends.
     """
 
     def __init__(self, path: str):
@@ -56,25 +59,49 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.length = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        # A byte-level token has one character per byte.
+        self.length[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
         self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        parts = []
-        for text in texts:
-            if _LOOSE_BLANK.search(text):
-                parts.append([p for p in _BEFORE_WORD.split(text) if p])
-            else:
-                first, *rest = text.split(" ")
-                parts.append([first, *map(" ".__add__, rest)] if first else list(map(" ".__add__, rest)))
-        if self.held > REMEMBERED:
-            self.known, self.held = {}, 0
-        new = list({p for own in parts for p in own if p not in self.known})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
-            self.held += len(part)
-        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+        parts = [(_BLANK_BEFORE_WORD.split(t) if _LOOSE_BLANK.search(t) else t.split(" ")) for t in texts]
+        # A text's first part is the only one without a blank before it.
+        heads = [own.pop(0) for own in parts]
+        first = [np.array(f.ids, "<u4").tobytes() for f in self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
+        known = self.known
+        new = list({p for own in parts for p in own if p not in known})
+        found = dict(zip(new, self._encode_parts(new)))
+        if self.held < REMEMBERED:
+            known.update(found)
+            self.held += sum(map(len, new))
+            get = known.__getitem__
+        else:
+
+            def get(part: str) -> bytes:
+                return known.get(part) or found[part]
+
+        return [a + b"".join(map(get, own)) for a, own in zip(first, parts)]
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part with a blank before it."""
+        runs = [parts[i : i + PARTS_PER_RUN] for i in range(0, len(parts), PARTS_PER_RUN)]
+        out = []
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast([" " + " ".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            part_ends = np.cumsum([len(p.encode()) + 1 for p in run])
+            cuts = [0, *(np.searchsorted(np.cumsum(self.length[ids]), part_ends) + 1).tolist()]
+            data = ids.tobytes()
+            out += [data[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
+        return out
+
+@cache
+def worker_encoder(path: str) -> Encoder:
+    """One encoder per Python worker, so that its memory of parts serves all its tasks."""
+    return Encoder(path)
 
 
 def compress(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, int]:
@@ -167,7 +194,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(tokenizer), TaskContext.get().partitionId()
         end, before, held, docs_held, ids_held = np.array([end_id], "<u4").tobytes(), 0, 0, [], []
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
