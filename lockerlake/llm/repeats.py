@@ -3,13 +3,14 @@
 A byte goes when it lies in a 50-byte string that also starts in a document
 with a smaller id. The suffixes of a large corpus are too many to sort whole,
 so they are sorted in samples that miss no match: every 50-byte window names
-its anchor, the 16-byte string in it with the smallest hash, and equal windows
+its anchor, the 20-byte string in it with the smallest hash, and equal windows
 name equal anchors. Consecutive windows with one anchor form a stretch.
 
 1. Stretches are sorted by anchor and by a polynomial prefix hash of their
    bytes. A stretch that an earlier document has too is repeated as a whole.
 2. Where an anchor occurs in different stretches, which is at the ends of
-   shared passages, the windows themselves are sorted by their prefix hash.
+   shared passages, the stretches' bytes are brought together. Their windows
+   are sorted by prefix hash, and equal hashes are verified byte by byte.
 
 Documents are dealt to groups of a few megabytes. Each group sends every
 distinct string once, with its smallest document id, so a passage that a third
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from lockerlake.llm.common import read_documents
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 20
 #: Bytes of text per group of documents, and at most per pass over a group.
 GROUP_BYTES = 8 << 20
 CHUNK = 1 << 20
@@ -63,7 +64,6 @@ class Chunk:
     """Some documents' bytes in one array, with prefix hashes that hash any substring in one step."""
 
     def __init__(self, texts: list[bytes], powers: Powers):
-        self.texts = len(texts)
         self.at = np.frombuffer(b"".join(texts), np.uint8)
         self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
         self.down = powers.to(len(self.at) + 1).down
@@ -101,140 +101,170 @@ def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - before, length) + np.arange(length.sum())
 
 
-class Distinct:
-    """Keys with their smallest document: what a group sends, and where each key was sent."""
+def packed(x: np.ndarray) -> bytes:
+    """Integers with equal-ranking bytes side by side, so that small ones compress well."""
+    return np.ascontiguousarray(x.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
-    def __init__(self, keys: tuple[np.ndarray, ...], docs: np.ndarray, groups: int):
-        order = np.lexsort((docs, *reversed(keys)))
-        new = np.ones(len(order), bool)
-        if len(order):
-            new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-        first = order[new]
-        self.of = np.empty(len(order), np.int64)  # index of each row's key
-        self.of[order] = np.cumsum(new) - 1
-        self.keys, self.docs = [k[first] for k in keys], docs[first]
-        self.route = (self.keys[0] >> np.uint64(20)) % np.uint64(groups)
-        self.by_route = np.argsort(self.route, kind="stable")
-
-    def rows(self, group: int) -> Iterator[dict]:
-        cuts = np.flatnonzero(np.diff(self.route[self.by_route].astype(np.int64), prepend=-1))
-        for own in np.split(self.by_route, cuts[1:]) if len(cuts) else []:
-            columns = [*(k[own] for k in self.keys), self.docs[own]]
-            yield {"route": int(self.route[own[0]]), "group": group, "sent": b"".join(c.tobytes() for c in columns)}
-
-    def answers(self, rows: list[dict]) -> np.ndarray:
-        """Answers by key, from the replies of all routes."""
-        out = np.zeros(len(self.docs), np.uint8)
-        if rows:
-            out[self.by_route] = np.frombuffer(b"".join(r["answer"] for r in sorted(rows, key=lambda r: r["route"])), np.uint8)
-        return out
-
-
-#: Answers: an earlier document has the string; the anchor also occurs in other stretches.
-EARLIER, MIXED = 1, 2
 
-
-def answer(table: pa.Table, keys: int) -> pa.Table:
-    """Compare the strings that all groups sent to one route."""
-    rows = table.to_pylist()
-    sent = [np.frombuffer(r["sent"], np.uint64).reshape(keys + 1, -1) for r in rows]
-    columns = np.concatenate(sent, axis=1)
-    docs = columns[-1].view(np.int64)
-    order = np.lexsort((docs, *reversed(columns[:-1])))
-    new = np.ones(columns.shape[1], bool)
-    new[1:] = (columns[:-1, order[1:]] != columns[:-1, order[:-1]]).any(axis=0)
-    smallest = docs[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-    out = np.zeros(columns.shape[1], np.uint8)
-    out[order] = (docs[order] > smallest) * np.uint8(EARLIER)
-    if keys > 1:
-        anchor = columns[0, order]
-        starts = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
-        kinds = np.add.reduceat(new.astype(np.int64), starts)
-        out[order] |= np.repeat(kinds > 1, np.diff(np.append(starts, len(anchor)))) * np.uint8(MIXED)
-    cuts = np.cumsum([s.shape[1] for s in sent])[:-1]
-    replies = [{"group": r["group"], "route": r["route"], "answer": a.tobytes()} for r, a in zip(rows, np.split(out, cuts))]
-    return pa.Table.from_pylist(replies, schema=_REPLY)
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-_SENT = pa.schema([("route", pa.int64()), ("group", pa.int64()), ("sent", pa.binary())])
-_REPLY = pa.schema([("group", pa.int64()), ("route", pa.int64()), ("answer", pa.binary())])
-_RESULT = pa.schema(
-    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
-    + [("kept_sha256", pa.string()), ("kept", pa.binary())]
-)
+def smallest_by(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the smallest document with its key, and the first row that has it."""
+    order = np.lexsort((docs, keys))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    owner = np.empty(len(keys), np.int64)
+    owner[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return docs[owner], owner
 
 
 class Group:
-    """One group of documents, in ascending ``doc_id`` order, worked on in chunks."""
+    """One group of documents in ascending ``doc_id`` order, with their stretches."""
 
     def __init__(self, table: pa.Table, groups: int):
         rows = sorted(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), key=lambda r: (r[0], r[1] or b""))
         self.ids = np.array([r[0] for r in rows], np.int64)
         self.texts = [r[1] or b"" for r in rows]
         self.number = table["group"][0].as_py() if table.num_rows else 0
-        self.groups, self.powers = groups, Powers()
-        found = [(*c.stretches(), self.ids[first + c.doc]) for first, c in self.chunks()]
-        self.counts = [len(f[0]) for f in found]
-        self.anchor, self.hash, self.start, self.windows = (np.concatenate([f[k] for f in found]) for k in range(4))
-        self.docs = np.concatenate([ids[start] for _, _, start, _, ids in found])
-        self.stretches = Distinct((self.anchor, self.hash), self.docs, groups)
-
-    def chunks(self) -> Iterator[tuple[int, Chunk]]:
+        found, offset, powers = [], 0, Powers()
+        for first, texts in self.chunks():
+            chunk = Chunk(texts, powers)
+            anchor, hashed, start, windows = chunk.stretches()
+            found.append((anchor, hashed, start + offset, windows, self.ids[first + chunk.doc[start]]))
+            offset += len(chunk.at)
+        self.anchor, self.hash, self.start, self.windows, self.docs = map(np.concatenate, zip(*found))
+        # Documents ascend, so a stable sort puts each stretch's smallest document first.
+        order = np.argsort(self.hash, kind="stable")
+        new = np.ones(len(order), bool)
+        new[1:] = self.hash[order][1:] != self.hash[order][:-1]
+        self.key = np.empty(len(order), np.int64)
+        self.key[order] = np.cumsum(new) - 1
+        self.first = order[new]
+        self.route = ((self.anchor >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+
+    def chunks(self) -> Iterator[tuple[int, list[bytes]]]:
         first, size = 0, 0
         for i, text in enumerate(self.texts):
             if size and size + len(text) > CHUNK:
-                yield first, Chunk(self.texts[first:i], self.powers)
+                yield first, self.texts[first:i]
                 first, size = i, 0
             size += len(text)
-        yield first, Chunk(self.texts[first:], self.powers)
+        yield first, self.texts[first:]
+
+    def by_route(self, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Stretches by the route they are compared on, in the order that answers come back."""
+        rows = rows[np.argsort(self.route[rows], kind="stable")]
+        cuts = np.flatnonzero(np.diff(self.route[rows], prepend=-1))
+        for own in np.split(rows, cuts[1:]) if len(rows) else []:
+            yield int(self.route[own[0]]), own
+
+    def send_stretches(self) -> Iterator[dict]:
+        for route, own in self.by_route(self.first):
+            anchors = self.anchor[own].astype(np.uint32).tobytes()
+            yield self.message(route, own) | {"anchors": anchors, "hashes": self.hash[own].tobytes()}
+
+    def send_windows(self, mixed: np.ndarray) -> Iterator[dict]:
+        data = np.frombuffer(b"".join(self.texts), np.uint8)
+        for route, own in self.by_route(np.flatnonzero(mixed)):
+            text = data[spread(self.start[own], self.windows[own] + LENGTH - 1)].tobytes()
+            yield self.message(route, own) | {"windows": packed(self.windows[own]), "text": text}
+
+    def message(self, route: int, own: np.ndarray) -> dict:
+        return {"route": route, "group": self.number, "docs": packed(self.docs[own])}
 
     def judged(self, replies: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         """Stretches that an earlier document has, and those whose windows must be compared."""
-        said = self.stretches.answers(replies)[self.stretches.of]
-        repeated = (said & EARLIER > 0) | (self.docs > self.stretches.docs[self.stretches.of])
+        said = np.zeros(len(self.first), np.uint8)
+        order = [self.key[own] for _, own in self.by_route(self.first)]
+        if order:
+            said[np.concatenate(order)] = joined(replies)
+        said = said[self.key]
+        repeated = (said & EARLIER > 0) | (self.docs > self.docs[self.first][self.key])
         return repeated, (said & MIXED > 0) & ~repeated
 
-    def per_chunk(self, *columns: np.ndarray) -> Iterator[tuple]:
-        ends = np.cumsum(self.counts)
-        for (first, chunk), a, b in zip(self.chunks(), ends - self.counts, ends):
-            yield first, chunk, *(c[a:b] for c in columns)
-
-    def open_windows(self, mixed: np.ndarray) -> Distinct:
-        """Windows of the stretches in question, in order."""
-        hashes, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for first, chunk, start, windows, open_ in self.per_chunk(self.start, self.windows, mixed):
-            at = spread(start[open_], windows[open_])
-            hashes.append(chunk.hashes(at, at + LENGTH))
-            docs.append(self.ids[first + chunk.doc[at]])
-        self.window_docs = np.concatenate(docs)
-        return Distinct((np.concatenate(hashes),), self.window_docs, self.groups)
-
-    def cut(self, repeated: np.ndarray, mixed: np.ndarray, windows: Distinct, replies: list[dict], text: bool) -> Iterator[dict]:
-        gone = (windows.answers(replies)[windows.of] > 0) | (self.window_docs > windows.docs[windows.of])
-        used = 0
-        for first, chunk, start, length, whole, open_ in self.per_chunk(self.start, self.windows, repeated, mixed):
-            at = spread(start[open_], length[open_])
-            hit = np.concatenate((spread(start[whole], length[whole]), at[gone[used : used + len(at)]]))
-            used += len(at)
-            step = np.zeros(len(chunk.at) + 1, np.int32)
-            np.add.at(step, hit, 1)
-            np.add.at(step, hit + LENGTH, -1)
-            removed = np.cumsum(step[:-1]) > 0
-            end = 0
-            for i in range(first, first + chunk.texts):
-                begin, end = end, end + len(self.texts[i])
-                yield self.row(i, chunk.at[begin:end], removed[begin:end], text)
-
-    def row(self, i: int, data: np.ndarray, removed: np.ndarray, text: bool) -> dict:
-        kept = data[~removed].tobytes()
-        return {
-            "doc_id": int(self.ids[i]),
-            "n_bytes": len(data),
-            "n_removed": int(removed.sum()),
-            "n_spans": int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1)),
-            "kept_sha256": hashlib.sha256(kept).hexdigest(),
-            "kept": kept if text else None,
-        }
+    def cut(self, repeated: np.ndarray, mixed: np.ndarray, replies: list[dict], text: bool) -> Iterator[dict]:
+        data = np.frombuffer(b"".join(self.texts), np.uint8)
+        begin, end = self.start[repeated], (self.start + self.windows + LENGTH - 1)[repeated]
+        asked = [own for _, own in self.by_route(np.flatnonzero(mixed))]
+        if asked:
+            own = np.concatenate(asked)
+            hit = spread(self.start[own], self.windows[own])[joined(replies) > 0]
+            begin, end = np.concatenate((begin, hit)), np.concatenate((end, hit + LENGTH))
+        step = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
+        removed = np.cumsum(step[:-1]) > 0
+        last = 0
+        for doc, own in zip(self.ids.tolist(), self.texts):
+            first, last = last, last + len(own)
+            gone = removed[first:last]
+            kept = data[first:last][~gone].tobytes()
+            yield {
+                "doc_id": doc,
+                "n_bytes": len(own),
+                "n_removed": int(gone.sum()),
+                "n_spans": int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum()),
+                "kept_sha256": hashlib.sha256(kept).hexdigest(),
+                "kept": kept if text else None,
+            }
+
+
+def joined(replies: list[dict]) -> np.ndarray:
+    return np.frombuffer(b"".join(r["answer"] for r in sorted(replies, key=lambda r: r["route"])), np.uint8)
+
+
+#: Answers: an earlier document has the string; its anchor also occurs in other stretches.
+EARLIER, MIXED = 1, 2
+
+
+def _replies(rows: list[dict], sizes: list[int], answer: np.ndarray) -> pa.Table:
+    parts = np.split(answer.astype(np.uint8), np.cumsum(sizes)[:-1])
+    replies = [{"group": r["group"], "route": r["route"], "answer": a.tobytes()} for r, a in zip(rows, parts)]
+    return pa.Table.from_pylist(replies, schema=_REPLY)
+
+
+def compare_stretches(table: pa.Table) -> pa.Table:
+    """Compare whole stretches that all groups sent to one route, by hash and anchor."""
+    rows = table.to_pylist()
+    docs = np.concatenate([unpacked(r["docs"]) for r in rows])
+    anchors, hashes = (np.frombuffer(b"".join(r[k] for r in rows), kind) for k, kind in (("anchors", "<u4"), ("hashes", "<u8")))
+    smallest, owner = smallest_by(hashes, docs)
+    # The anchor is a second, independent hash: a stretch only counts as found where both agree.
+    earlier = (docs > smallest) & (anchors == anchors[owner])
+    _, of, kinds = np.unique(anchors[np.unique(owner)], return_inverse=True, return_counts=True)
+    mixed = np.zeros(len(docs), bool)
+    mixed[np.unique(owner)] = kinds[of] > 1
+    return _replies(rows, [len(r["docs"]) // 8 for r in rows], earlier * EARLIER + mixed[owner] * MIXED)
+
+
+def compare_windows(table: pa.Table) -> pa.Table:
+    """Compare the windows of the stretches sent to one route, by prefix hash and then by their bytes."""
+    rows = table.to_pylist()
+    windows = [unpacked(r["windows"]) for r in rows]
+    each = np.concatenate(windows)
+    docs = np.repeat(np.concatenate([unpacked(r["docs"]) for r in rows]), each)
+    chunk = Chunk([b"".join(r["text"] for r in rows)], Powers())
+    sizes = each + LENGTH - 1
+    at = spread(np.cumsum(sizes) - sizes, each)
+    smallest, owner = smallest_by(chunk.hashes(at, at + LENGTH), docs)
+    earlier = docs > smallest
+    found = np.flatnonzero(earlier)
+    views = np.lib.stride_tricks.sliding_window_view(chunk.at, LENGTH)
+    for i in range(0, len(found), 1 << 16):
+        some = found[i : i + (1 << 16)]
+        earlier[some] = (views[at[some]] == views[at[owner[some]]]).all(axis=1)
+    return _replies(rows, [int(w.sum()) for w in windows], earlier)
+
+
+_BINARY = ("docs", "anchors", "hashes"), ("docs", "windows", "text")
+_STRETCHES, _WINDOWS = (
+    pa.schema([("route", pa.int64()), ("group", pa.int64()), *((name, pa.binary()) for name in names)]) for names in _BINARY
+)
+_REPLY = pa.schema([("group", pa.int64()), ("route", pa.int64()), ("answer", pa.binary())])
+_RESULT = pa.schema(
+    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
+    + [("kept_sha256", pa.string()), ("kept", pa.binary())]
+)
 
 
 def cut_repeats(docs: DataFrame, text: bool = True) -> DataFrame:
@@ -256,25 +286,24 @@ def cut_repeats(docs: DataFrame, text: bool = True) -> DataFrame:
     ).repartition("group")
 
     def send_stretches(table: pa.Table) -> pa.Table:
-        group = Group(table, groups)
-        return pa.Table.from_pylist(list(group.stretches.rows(group.number)), schema=_SENT)
+        return pa.Table.from_pylist(list(Group(table, groups).send_stretches()), schema=_STRETCHES)
 
     def send_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
         group = Group(table, groups)
-        windows = group.open_windows(group.judged(replies.to_pylist())[1])
-        return pa.Table.from_pylist(list(windows.rows(group.number)), schema=_SENT)
+        return pa.Table.from_pylist(list(group.send_windows(group.judged(replies.to_pylist())[1])), schema=_WINDOWS)
 
     def finish(table: pa.Table, replies: pa.Table) -> pa.Table:
         group, said = Group(table, groups), replies.to_pylist()
         repeated, mixed = group.judged([r for r in said if r["step"] == 1])
-        rows = group.cut(repeated, mixed, group.open_windows(mixed), [r for r in said if r["step"] == 2], text)
+        rows = group.cut(repeated, mixed, [r for r in said if r["step"] == 2], text)
         return pa.Table.from_pylist(list(rows), schema=_RESULT)
 
-    sent, reply = "route long, group long, sent binary", "group long, route long, answer binary"
+    message, reply = "route long, group long, {} binary, {} binary, {} binary", "group long, route long, answer binary"
     by_group = dealt.groupBy("group")
-    first = by_group.applyInArrow(send_stretches, sent).groupBy("route").applyInArrow(lambda t: answer(t, 2), reply)
-    asked = by_group.cogroup(first.groupBy("group")).applyInArrow(send_windows, sent)
-    second = asked.groupBy("route").applyInArrow(lambda t: answer(t, 1), reply)
+    stretches = by_group.applyInArrow(send_stretches, message.format(*_BINARY[0]))
+    first = stretches.groupBy("route").applyInArrow(compare_stretches, reply)
+    windows = by_group.cogroup(first.groupBy("group")).applyInArrow(send_windows, message.format(*_BINARY[1]))
+    second = windows.groupBy("route").applyInArrow(compare_windows, reply)
     replies = first.withColumn("step", F.lit(1)).unionByName(second.withColumn("step", F.lit(2)))
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return by_group.cogroup(replies.groupBy("group")).applyInArrow(finish, result)
