@@ -36,7 +36,7 @@ FREQUENT = 8
 RULES_PER_ROUND = 2_000
 END_ID = 2
 #: Characters of text whose ids a worker remembers.
-REMEMBERED = 10 << 20
+REMEMBERED = 8 << 20
 PARTS_PER_RUN = 500
 
 #: A blank before another blank or at the end: such texts aren't cut at every blank.
@@ -72,19 +72,17 @@ class Encoder:
         # A text's first part is the only one without a blank before it.
         heads = [own.pop(0) for own in parts]
         first = [np.array(f.ids, "<u4").tobytes() for f in self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
-        known = self.known
-        new = list({p for own in parts for p in own if p not in known})
-        found = dict(zip(new, self._encode_parts(new)))
-        if self.held < REMEMBERED:
-            known.update(found)
-            self.held += sum(map(len, new))
-            get = known.__getitem__
-        else:
-
-            def get(part: str) -> bytes:
-                return known.get(part) or found[part]
-
-        return [a + b"".join(map(get, own)) for a, own in zip(first, parts)]
+        found = [list(map(self.known.get, own)) for own in parts]
+        unknown = {p: b"" for own, ids in zip(parts, found) if None in ids for p, x in zip(own, ids) if x is None}
+        if unknown:
+            unknown = dict(zip(unknown, self._encode_parts(list(unknown))))
+            for own, ids in zip(parts, found):
+                if None in ids:
+                    ids[:] = [unknown[p] if x is None else x for p, x in zip(own, ids)]
+            if self.held < REMEMBERED:
+                self.known.update(unknown)
+                self.held += sum(map(len, unknown))
+        return [a + b"".join(ids) for a, ids in zip(first, found)]
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Ids of each part with a blank before it."""
@@ -104,31 +102,38 @@ def worker_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    n = min(len(left), len(right))
+    return left[:n].astype(np.uint64) << np.uint64(32) | right[:n]
+
+
 def compress(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, int]:
     """(rules, symbols, base): symbol ``base + i`` stands for the two symbols of ``rules[i]``."""
     base = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
     for _ in range(rounds):
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        found, counts = np.unique(pairs[::COUNT_EVERY], return_counts=True)
+        sampled = _pairs(symbols[:-1:COUNT_EVERY], symbols[1::COUNT_EVERY])
+        found, counts = np.unique(sampled, return_counts=True)
         found, counts = found[counts >= FREQUENT], counts[counts >= FREQUENT]
         chosen = np.sort(found[np.argsort(-counts, kind="stable")[:RULES_PER_ROUND]])
         if not len(chosen):
             break
         new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        starts = np.zeros(base + len(rules), bool)
-        starts[new[:, 0]] = True
-        at = np.flatnonzero(starts[symbols[:-1]])
-        rule = np.searchsorted(chosen, pairs[at])
-        hit = chosen[np.minimum(rule, len(chosen) - 1)] == pairs[at]
+        left, right = np.zeros((2, base + len(rules)), bool)
+        left[new[:, 0]] = right[new[:, 1]] = True
+        at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
+        pairs = _pairs(symbols[at], symbols[at + 1])
+        rule = np.searchsorted(chosen, pairs)
+        hit = chosen[np.minimum(rule, len(chosen) - 1)] == pairs
         at, rule = at[hit], rule[hit]
         # Of overlapping places, every other one is replaced, from the left.
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         free = (np.arange(len(at)) - run) % 2 == 0
         at, rule = at[free], rule[free]
         symbols[at] = (base + len(rules) + rule).astype(np.uint32)
-        symbols = np.delete(symbols, at + 1)
-        rules = np.concatenate([rules, new])
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols, rules = symbols[kept], np.concatenate([rules, new])
     return rules, symbols, base
 
 
