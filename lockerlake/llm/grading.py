@@ -27,7 +27,7 @@ from lockerlake.llm.common import read_documents, uniform
 from lockerlake.sources.feeds import read_table
 
 #: Rated documents used for the fit.
-MAX_RATED = 20_000
+MAX_RATED = 10_000
 BUCKETS = 1 << 18
 STEPS = 200
 #: Bytes of a word that stand for all its endings.
