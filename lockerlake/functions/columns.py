@@ -69,8 +69,11 @@ def source_file() -> Column:
 
 
 def landing_day_of_path(path: str | Column) -> Column:
-    """Date named by a ``YYYY/MM/DD`` segment of a path, or NULL."""
-    found = F.regexp_extract(col_of(path), r"(\d{4})/(\d{2})/(\d{2})/", 0)
+    """Date named by the last ``YYYY/MM/DD`` segment of a path, or NULL.
+
+    Folders above the landing root may carry dates of their own.
+    """
+    found = F.regexp_extract(col_of(path), r"^.*(?<!\d)(\d{4}/\d{2}/\d{2})/", 1)
     return F.when(found == "", F.lit(None).cast("date")).otherwise(
         F.to_date(F.substring(found, 1, 10), "yyyy/MM/dd")
     )

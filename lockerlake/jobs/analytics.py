@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockerlake.functions.columns import utc_date
-from lockerlake.jobs.report import feed_ctes, init_user_report
+from lockerlake.jobs.report import feed_ctes
 from lockerlake.plans import silver
 from lockerlake.plans.silver import non_empty_versions
 from lockerlake.operators.history import version_in_force
@@ -60,13 +60,19 @@ def locker_first_use_counts(spark, data_dir) -> DataFrame:
     return first_users.join(per_locker, "parcel_locker_id").select("parcel_locker_id", "first_users", "deliveries")
 
 
-def _report_rollup(spark, data_dir) -> DataFrame:
-    return init_user_report(spark, data_dir)
+def _consent_of_users(spark, data_dir) -> DataFrame:
+    """The report's consent columns and first-delivery date; lockers play no part in them."""
+    firsts = silver.first_deliveries(valid_deliveries(read_deliveries(spark, data_dir)))
+    history = silver.consent_history(valid_consents(read_consents(spark, data_dir)))
+    now = silver.current_consent(history).withColumnRenamed("marketing_consent", "if_marketing_consent_when_reporting")
+    at_first = silver.consent_at_first(firsts, history).select("user_id", "if_marketing_consent_when_first_parcel")
+    users = firsts.select("user_id", "date_first_received_parcel")
+    return users.join(at_first, "user_id", "left").join(now, "user_id", "left").fillna(False)
 
 
 def consent_rate_by_cohort(spark, data_dir) -> DataFrame:
     """Per first-delivery date: cohort size, consent at first parcel and now."""
-    report = _report_rollup(spark, data_dir)
+    report = _consent_of_users(spark, data_dir)
 
     def as_int(name: str):
         return F.col(name).cast("bigint")
@@ -81,7 +87,7 @@ def consent_rate_by_cohort(spark, data_dir) -> DataFrame:
 
 def consent_transition_counts(spark, data_dir) -> DataFrame:
     """Report users by consent at first parcel versus consent now."""
-    report = _report_rollup(spark, data_dir)
+    report = _consent_of_users(spark, data_dir)
     return report.groupBy(
         F.col("if_marketing_consent_when_first_parcel").alias("at_first"),
         F.col("if_marketing_consent_when_reporting").alias("now"),

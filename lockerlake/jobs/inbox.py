@@ -30,7 +30,7 @@ def json_line_quarantine(spark, data_dir, quarantine_dir: str | None = None) ->
     )
     target = quarantine_dir or new_run_dir(spark, "quarantine-json-lines")
     write_parquet(bad, target, partition_by=["feed"])
-    return spark.read.parquet(target).select("feed", "file_name", "line_no", "line")
+    return spark.read.schema(bad.schema).parquet(target).select("feed", "file_name", "line_no", "line")
 
 
 def unified_delivery_bronze(spark, data_dir) -> DataFrame:

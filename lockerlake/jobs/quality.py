@@ -92,7 +92,7 @@ def invalid_batch_rows(spark, data_dir, quarantine_dir: str | None = None) -> Da
     target = quarantine_dir or new_run_dir(spark, "quarantine-batch-rows")
     rows = invalid_rows(read_deliveries(spark, data_dir), read_consents(spark, data_dir))
     write_parquet(rows, target, partition_by=["feed"])
-    stored = read_parquet(spark, target)
+    stored = read_parquet(spark, target, rows.schema)
     return stored.select("feed", "user_id", "payload", "timestamp", "landing_date", "reason")
 
 

@@ -1,4 +1,4 @@
-"""Init-mode silver tables and the report, read straight from the feed tables.
+"""Init-mode silver tables and the report, built from the feed tables, stored and read back.
 
 Each job takes ``(spark, data_dir)`` where ``data_dir`` holds the feed tables as
 ``<name>.parquet``, plus an optional landing-day cutoff: only rows that had
@@ -19,6 +19,7 @@ from lockerlake.jobs.params import AS_OF_DAY, RUN_TS
 from lockerlake.operators.usage import top_items, usage_counts
 from lockerlake.plans import silver
 from lockerlake.plans.report import build_report
+from lockerlake.plans.storage import new_run_dir, read_parquet, write_parquet
 from lockerlake.sources.feeds import read_consents, read_deliveries, valid_consents, valid_deliveries
 
 
@@ -30,26 +31,33 @@ def _consents(spark: SparkSession, data_dir: str, cutoff: _dt.date | None) -> Da
     return valid_consents(read_consents(spark, data_dir), cutoff)
 
 
+def _table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new table and read back."""
+    path = new_run_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path, df.schema)
+
+
 def init_first_delivery(spark, data_dir, cutoff=None, run_ts=RUN_TS) -> DataFrame:
     """Each user's first valid delivery: locker, UTC date and instant."""
-    return silver.init_first_delivery(_deliveries(spark, data_dir, cutoff), run_ts)
+    return _table(silver.init_first_delivery(_deliveries(spark, data_dir, cutoff), run_ts), "init-first-delivery")
 
 
 def init_locker_usage(spark, data_dir, cutoff=None, run_ts=RUN_TS) -> DataFrame:
     """Valid delivery rows per user and locker, repeats included."""
-    return silver.init_locker_usage(_deliveries(spark, data_dir, cutoff), run_ts)
+    return _table(silver.init_locker_usage(_deliveries(spark, data_dir, cutoff), run_ts), "init-locker-usage")
 
 
 def init_consent_history(spark, data_dir, cutoff=None) -> DataFrame:
     """Type 2 consent history: one validity interval per valid consent row."""
-    return silver.consent_history(_consents(spark, data_dir, cutoff))
+    return _table(silver.consent_history(_consents(spark, data_dir, cutoff)), "init-consent-history")
 
 
 def init_consent_at_first(spark, data_dir, cutoff=None, run_ts=RUN_TS) -> DataFrame:
     """Per user, the consent version in force at the first delivery instant."""
     firsts = silver.first_deliveries(_deliveries(spark, data_dir, cutoff))
     history = silver.consent_history(_consents(spark, data_dir, cutoff))
-    return silver.init_consent_at_first(firsts, history, run_ts)
+    return _table(silver.init_consent_at_first(firsts, history, run_ts), "init-consent-at-first")
 
 
 def init_current_consent(spark, data_dir, cutoff=None) -> DataFrame:
@@ -70,7 +78,7 @@ def init_top_lockers(spark, data_dir, cutoff=None) -> DataFrame:
 
 def init_user_report(spark, data_dir, cutoff=None) -> DataFrame:
     """The eight-column per-user report over the rows landed by ``cutoff``."""
-    return build_report(_deliveries(spark, data_dir, cutoff), _consents(spark, data_dir, cutoff))
+    return _table(build_report(_deliveries(spark, data_dir, cutoff), _consents(spark, data_dir, cutoff)), "init-user-report")
 
 
 def report_as_of(spark, data_dir, day=AS_OF_DAY) -> DataFrame:

@@ -26,7 +26,7 @@ from lockerlake.jobs.report import INIT_CONSENT_HISTORY_SQL, USER_REPORT_SQL, fe
 from lockerlake.operators.merge import delete_where
 from lockerlake.plans import incremental, runs
 from lockerlake.plans.runs import Lake
-from lockerlake.plans.storage import compact_partitions, new_run_dir, rewrite_in_place
+from lockerlake.plans.storage import compact_partitions, new_run_dir, rewrite_in_place, work_root
 from lockerlake.sources.feeds import read_consents, read_deliveries
 from lockerlake.sources.landing import (
     CONSENT_FEED,
@@ -112,14 +112,15 @@ def compact_bronze_partitions(spark, data_dir, files_per_day: int = 16) -> DataF
     """Rewrite a small-file bronze table into few similar-sized files per landing day.
 
     The small-file table is made first by writing every landing day as
-    ``files_per_day`` files, the shape many small loads leave behind.
+    ``files_per_day`` files or more, the shape many small loads leave behind.
     """
     root = new_run_dir(spark, "compaction")
     rows = read_deliveries(spark, data_dir).select(
         "user_id", "parcel_locker_id", "timestamp", F.col("landing_date").alias("ingest_date")
     )
     fragmented = f"{root}/bronze_fragmented"
-    rows.repartition(files_per_day).write.partitionBy("ingest_date").parquet(fragmented)
+    tasks = max(files_per_day, rows.rdd.getNumPartitions())
+    rows.repartition(tasks).write.partitionBy("ingest_date").parquet(fragmented)
     compacted = f"{root}/bronze_compacted"
     compact_partitions(spark, fragmented, compacted, "ingest_date")
     return spark.read.schema(rows.schema).parquet(compacted)
@@ -212,6 +213,7 @@ def updated_or_new_rows_as_coded(spark, data_dir, after=BATCH_AFTER, through=BAT
     One locker-usage update per landing day in ``(after, through]``; each
     day's state is checkpointed so the plan does not grow with the days.
     """
+    work_root(spark)  # names a checkpoint folder where the session has none
     rows = read_deliveries(spark, data_dir)
     valid = rows.filter(F.col("user_id").isNotNull() & F.col("parcel_locker_id").isNotNull() & F.col("timestamp").isNotNull())
     state = runs.silver.init_locker_usage(

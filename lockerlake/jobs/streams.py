@@ -9,6 +9,7 @@ from the checkpoint, so the final tables show each file taken exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,10 +100,12 @@ def streaming_user_report(spark, data_dir) -> DataFrame:
     history = VersionedTable(f"{root}/consent_history", stateful.HISTORY_SCHEMA)
     report = VersionedTable(f"{root}/user_report", stateful.REPORT_SCHEMA)
     delivery_inbox, consent_inbox = f"{root}/inbox/deliveries", f"{root}/inbox/consents"
-    waves = zip(_waves(read_table(spark, data_dir, DELIVERY_LINES)), _waves(read_table(spark, data_dir, CONSENT_LINES)))
+    # One inbox may have fewer waves than the other; every wave is drained.
+    waves = zip_longest(_waves(read_table(spark, data_dir, DELIVERY_LINES)), _waves(read_table(spark, data_dir, CONSENT_LINES)))
     for n, (delivery_wave, consent_wave) in enumerate(waves):
-        write_inbox_files(delivery_wave, delivery_inbox)
-        write_inbox_files(consent_wave, consent_inbox)
+        for wave, inbox in ((delivery_wave, delivery_inbox), (consent_wave, consent_inbox)):
+            if wave is not None:
+                write_inbox_files(wave, inbox)
         stateful.maintain_first_delivery(spark, delivery_inbox, firsts, f"{root}/checkpoints/first_delivery")
         stateful.maintain_locker_usage(spark, delivery_inbox, usage, f"{root}/checkpoints/locker_usage")
         stateful.maintain_consent_history(spark, consent_inbox, history, f"{root}/checkpoints/consent_history")

@@ -151,7 +151,9 @@ def merge_accumulate(
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Replace matched rows by the source's and insert the rest; no audit columns."""
     source = assert_unique_keys(source.select(*target.columns), keys)
-    return target.join(source.select(*keys), keys, "left_anti").select(*target.columns).unionByName(source)
+    t, s = Side(_T), Side(_S)
+    values = [c if c in keys else F.when(F.col("_s_in"), s(c)).otherwise(t(c)).alias(c) for c in target.columns]
+    return _sides(target, source, keys).select(*values)
 
 
 def delete_where(target: DataFrame, condition: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lockerlake.operators.merge import merge_accumulate, merge_upsert, merge_upsert_tracked
 from lockerlake.operators.usage import top_items, usage_counts
-from lockerlake.plans.report import assemble_report
+from lockerlake.plans.report import assemble_report, with_cohort_sizes
 from lockerlake.plans.silver import (
     cohort_sizes,
     consent_at_first,
@@ -170,12 +170,13 @@ def daily_user_report(
     history: DataFrame,
     refresh: DataFrame,
 ) -> DataFrame:
-    """Recompute the report rows of ``refresh`` users from the updated silver tables and upsert them.
+    """Bring the report rows of ``refresh`` users up to date and upsert them.
 
-    Cohort sizes always come from all users' first deliveries: a user's size
-    can change without any row of their own in the batch.
+    Users with batch rows of their own (reasons 1 and 2) are recomputed from
+    the updated silver tables. For the others (reason 3) only the size of their
+    cohort can differ, so their stored row is kept and given the new size.
     """
-    keys = refresh.select("user_id")
+    keys = refresh.filter("reason < 3").select("user_id")
     firsts_r = firsts.join(keys, "user_id", "left_semi")
     top_r = top_items(
         usage.join(keys, "user_id", "left_semi").select("user_id", "parcel_locker_id", "count"),
@@ -184,5 +185,8 @@ def daily_user_report(
     )
     at_first_r = at_first.join(keys, "user_id", "left_semi")
     current_r = current_consent(history.join(keys, "user_id", "left_semi"))
-    rows = assemble_report(firsts_r, top_r, at_first_r, current_r, cohort_sizes(firsts))
-    return merge_upsert(state, rows, ["user_id"])
+    sizes = cohort_sizes(firsts)
+    rows = assemble_report(firsts_r, top_r, at_first_r, current_r, sizes)
+    others = state.join(refresh.filter("reason = 3").select("user_id"), "user_id", "left_semi")
+    resized = with_cohort_sizes(others.drop("num_users_when_first_parcel"), sizes)
+    return merge_upsert(state, rows.unionByName(resized), ["user_id"])

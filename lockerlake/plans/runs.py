@@ -193,17 +193,15 @@ def build_silver_and_report(spark: SparkSession, lake: Lake, deliveries: DataFra
     lake.write(report, USER_REPORT, day)
 
 
-def run_init(spark: SparkSession, lake: Lake, through: _dt.date | None, run_ts) -> _dt.date | None:
+def run_init(spark: SparkSession, lake: Lake, through: _dt.date | None, run_ts) -> _dt.date:
     """Init mode: load landing days up to ``through`` (all when None) and build every table.
 
     Returns the snapshot day written: ``through``, or the last landing day when
-    it is None (None if there is nothing to load).
+    it is None. With nothing to load the tables are empty and dated by the run.
     """
     loaded = ingest_range(spark, lake, None, through, run_ts)
     if through is None:
-        if not loaded:
-            return None
-        through = loaded[-1]
+        through = loaded[-1] if loaded else (run_ts or _dt.datetime.now(_dt.timezone.utc)).date()
     deliveries = _valid_deliveries(bronze_between(lake.deliveries(spark), None, through))
     consents = _valid_consents(bronze_between(lake.consents(spark), None, through))
     build_silver_and_report(spark, lake, deliveries, consents, through, run_ts)

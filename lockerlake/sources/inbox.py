@@ -75,7 +75,7 @@ def parse_lines(lines: DataFrame, spec: RecordSpec, line: str = "line") -> DataF
 
     Keeps the input's other columns. Parsed fields are NULL on invalid lines.
     """
-    nonblank = lines.filter(F.trim(F.col(line)) != "")
+    nonblank = lines.filter(F.col(line).rlike(r"\S"))
     parsed = nonblank.withColumn("_v", F.try_parse_json(F.col(line)))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False))
     values, checks = {}, [is_object]

@@ -44,13 +44,14 @@ def land_batches(rows: DataFrame, root: str, columns: list[str], day_col: str =
     All days are written by one job, partitioned by day into a staging folder
     whose day folders are then moved into place, so the source is scanned once
     however many days it spans. The days are read from the staging folder's
-    partition directories, not from a second pass over the rows. Rows without
-    a day are not landed. If any target day folder already exists, the call
-    fails before moving anything into place.
+    partition directories, not from a second pass over the rows. Rows are first
+    brought together by day, so a day gets few files, and a large day several.
+    If a row has no day, or a target day folder already exists, the call fails
+    before moving anything into place.
     """
     spark = rows.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    rows.select(*columns, day_col).write.partitionBy(day_col).parquet(staging)
+    rows.select(*columns, day_col).hint("rebalance", day_col).write.partitionBy(day_col).parquet(staging)
     prefix = f"{day_col}="
     found = {}
     for path in list_dirs(spark, f"{staging}/{prefix}*"):
@@ -58,7 +59,8 @@ def land_batches(rows: DataFrame, root: str, columns: list[str], day_col: str =
         try:
             found[_dt.date.fromisoformat(value)] = path
         except ValueError:
-            continue
+            remove_own(spark, staging)
+            raise ValueError(f"rows without a landing day: {day_col} is {value}") from None
     days = sorted(found)
     clashes = [day_dir(root, d) for d in days if path_exists(spark, day_dir(root, d))]
     if clashes:
@@ -80,6 +82,8 @@ def scan_landing(spark: SparkSession, root: str, days: list[_dt.date], schema: T
 
 def landed_counts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Rows per landing day, read back from the day directories under ``root``."""
+    if not landing_days(spark, root):
+        return spark.createDataFrame([], "landing_date date, num_rows long")
     rows = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/[0-9]*/[0-9]*/[0-9]*")
     return rows.groupBy(landing_day_of_path(source_file()).alias("landing_date")).agg(
         F.count(F.lit(1)).alias("num_rows")

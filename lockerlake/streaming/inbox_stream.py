@@ -31,6 +31,8 @@ from lockerlake.sources.inbox import RecordSpec, parse_lines
 
 #: Files taken per micro-batch; more files wait for the next one.
 FILES_PER_TRIGGER = 64
+#: Files are taken however old they are; by default Spark skips those a week older than the newest.
+MAX_FILE_AGE = "36500d"
 
 
 def write_inbox_files(lines: DataFrame, inbox: str) -> None:
@@ -56,6 +58,7 @@ def inbox_lines(spark: SparkSession, inbox: str) -> DataFrame:
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(inbox)
     )
     return stream.select(F.col("value").alias("line"), source_file().alias("source_file"))
@@ -145,7 +148,11 @@ def versioned_sink(table: VersionedTable, step: Callable[[DataFrame, DataFrame],
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table.write(step(table.read(spark, before=batch_id), batch), batch_id)
+        batch.persist()
+        try:
+            table.write(step(table.read(spark, before=batch_id), batch), batch_id)
+        finally:
+            batch.unpersist()
 
     return sink
 
