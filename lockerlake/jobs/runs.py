@@ -25,9 +25,10 @@ from lockerlake.jobs.params import (
 from lockerlake.jobs.report import INIT_CONSENT_HISTORY_SQL, USER_REPORT_SQL, feed_ctes, report_as_of_sql
 from lockerlake.operators.merge import delete_where
 from lockerlake.plans import incremental, runs
+from lockerlake.plans.change_feed import changes_by_day
 from lockerlake.plans.runs import Lake
 from lockerlake.plans.storage import compact_partitions, new_run_dir, rewrite_in_place, work_root
-from lockerlake.sources.feeds import read_consents, read_deliveries
+from lockerlake.sources.feeds import consent_is_valid, delivery_is_valid, read_consents, read_deliveries
 from lockerlake.sources.landing import (
     CONSENT_FEED,
     DELIVERY_FEED,
@@ -251,33 +252,12 @@ def daily_fold_report(spark, data_dir, start=FOLD_START) -> DataFrame:
 
 
 def report_change_feed(spark, data_dir) -> DataFrame:
-    """Per landing day, the report rows its daily run added or changed.
-
-    The first landing day's run is an init, so all its rows are appends; every
-    later day compares the refreshed users' rows before and after its run.
-    """
-    lake = landed_lake(spark, data_dir, "change-feed")
-    days = _all_landing_days(spark, lake)
-    feed_root = f"{lake.root}/gold/report_changes"
-    if not days:
-        return spark.createDataFrame([], runs.SCHEMAS[runs.USER_REPORT]).withColumns(
-            {"snapshot_date": F.lit(None).cast("date"), "change_kind": F.lit(None).cast("string")}
-        )
-    first = runs.run_init(spark, lake, days[0], end_of_day(days[0]))
-    runs.report_changes(spark.createDataFrame([], runs.SCHEMAS[runs.USER_REPORT]), lake.read(spark, runs.USER_REPORT, first)).write.mode(
-        "overwrite"
-    ).parquet(f"{feed_root}/snapshot_date={first.isoformat()}")
-    previous = first
-    for day in days[1:]:
-        runs.ingest_range(spark, lake, previous, day, end_of_day(day))
-        refresh = runs.apply_daily(spark, lake, previous, day, end_of_day(day))
-        keys = refresh.select("user_id")
-        before = lake.read(spark, runs.USER_REPORT, previous).join(keys, "user_id", "left_semi")
-        after = lake.read(spark, runs.USER_REPORT, day).join(keys, "user_id", "left_semi")
-        runs.report_changes(before, after).write.mode("overwrite").parquet(f"{feed_root}/snapshot_date={day.isoformat()}")
-        previous = day
-    changes = spark.read.parquet(feed_root)
-    return changes.select("snapshot_date", *runs.SCHEMAS[runs.USER_REPORT].fieldNames(), "change_kind")
+    """Per landing day after the earliest, the report rows that day added or changed."""
+    feeds = read_deliveries(spark, data_dir), read_consents(spark, data_dir)
+    earliest = feeds[0].select("landing_date").union(feeds[1].select("landing_date")).agg(F.min("landing_date")).first()[0]
+    deliveries, consents = (df.withColumn("day", F.col("landing_date")) for df in feeds)
+    changes = changes_by_day(deliveries.filter(delivery_is_valid()), consents.filter(consent_is_valid()))
+    return changes.filter(F.col("snapshot_date") > F.lit(earliest))
 
 
 def backfill_rerun(spark, data_dir, grown_day=BATCH_AFTER + _dt.timedelta(days=3), through=BATCH_THROUGH) -> DataFrame:
@@ -446,10 +426,10 @@ REPORT_CHANGE_FEED_SQL = (
        CASE WHEN p.user_id IS NULL THEN 'append' ELSE 'update' END AS change_kind
 FROM report r JOIN ordered o ON o.snap = r.snap
 LEFT JOIN report p ON p.snap = o.prev AND p.user_id = r.user_id
-WHERE p.user_id IS NULL
+WHERE o.prev IS NOT NULL AND (p.user_id IS NULL
    OR (r.id_parcel_locker_first_used, r.date_first_received_parcel, r.most_frequent_pl, r.second_most_frequent_pl,
        r.if_marketing_consent_when_first_parcel, r.num_users_when_first_parcel, r.if_marketing_consent_when_reporting)
       IS DISTINCT FROM
       (p.id_parcel_locker_first_used, p.date_first_received_parcel, p.most_frequent_pl, p.second_most_frequent_pl,
-       p.if_marketing_consent_when_first_parcel, p.num_users_when_first_parcel, p.if_marketing_consent_when_reporting)"""
+       p.if_marketing_consent_when_first_parcel, p.num_users_when_first_parcel, p.if_marketing_consent_when_reporting))"""
 )

@@ -289,20 +289,3 @@ def rerun_from(
         run_daily(spark, lake, previous, day, run_ts_of(day))
         previous = day
     return again
-
-
-def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Report rows of ``after`` that are new or differ from ``before`` in any column.
-
-    ``change_kind`` is ``'append'`` for a user absent from ``before``, else
-    ``'update'``. Both sides are keyed by ``user_id``, so this is one join.
-    """
-    cols = [c for c in after.columns if c != "user_id"]
-    old = before.select("user_id", F.struct(*cols).alias("_old"), F.lit(True).alias("_known"))
-    joined = after.withColumn("_new", F.struct(*cols)).join(old, "user_id", "left")
-    changed = joined.filter(F.col("_known").isNull() | ~F.col("_old").eqNullSafe(F.col("_new")))
-    return changed.select(
-        "user_id",
-        *cols,
-        F.when(F.col("_known").isNull(), F.lit("append")).otherwise(F.lit("update")).alias("change_kind"),
-    )

@@ -13,6 +13,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+#: Python workers import the library from here, wherever the tests are started.
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
+
 FEED_TABLES = ["parcel_deliveries", "consent_events", "delivery_json_lines", "consent_json_lines"]
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from lockerlake.jobs import catalog, runs
-from lockerlake.jobs.params import BATCH_AFTER, BATCH_THROUGH, RUN_TS_THROUGH
+from lockerlake.jobs import catalog, report, runs
+from lockerlake.jobs.params import BATCH_AFTER, BATCH_THROUGH, FOLD_START, RUN_TS_THROUGH
+from lockerlake.sources.feeds import read_table
 from tests.conftest import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -33,8 +35,19 @@ CASES = [
 ]
 
 
+#: Jobs that only read the lake a daily run leaves behind.
+READERS = {name for name in dir(runs) if name.startswith("daily_")} | {"changed_silver_rows", "untouched_since_init"}
+
+
+@pytest.fixture(scope="module")
+def daily_lake(spark, small_dir):
+    return runs.prepared_daily_run(spark, small_dir)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_reference_sql(spark, small_dir, daily_lake, monkeypatch, job, sql):
+    if job.__name__ in READERS:
+        monkeypatch.setattr(runs, "prepared_daily_run", lambda *_: daily_lake)
     assert_same_rows(job(spark, small_dir), small_dir, sql)
 
 
@@ -109,7 +122,15 @@ def test_month_table_partitions_share_year_month(spark, small_dir):
     assert all(re.fullmatch(r"\d{6}", r.year_month) for r in df.select("year_month").distinct().collect() if r.year_month)
 
 
-@pytest.mark.slow
-def test_fold_and_change_feed(spark, small_dir):
-    assert_same_rows(runs.daily_fold_report(spark, small_dir), small_dir, runs.DAILY_FOLD_REPORT_SQL)
+def test_change_feed_matches_reference_sql(spark, small_dir):
     assert_same_rows(runs.report_change_feed(spark, small_dir), small_dir, runs.REPORT_CHANGE_FEED_SQL)
+
+
+def test_day_by_day_runs_end_at_the_full_report(spark, small_dir, tmp_path):
+    """A week of daily runs after the init, on the rows landed by then."""
+    through = FOLD_START + dt.timedelta(days=7)
+    for name in ("parcel_deliveries", "consent_events"):
+        rows = read_table(spark, small_dir, name).filter(F.col("landing_date") <= F.lit(through))
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = runs.daily_fold_report(spark, str(tmp_path))
+    assert rows_of(got) == rows_of(report.init_user_report(spark, small_dir, through))
