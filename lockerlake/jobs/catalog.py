@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame
@@ -64,20 +65,18 @@ CONSENT_UPSERT_VIEW = "consent_at_first_upserts"
 
 
 def consent_upsert_view(spark, data_dir, database: str | None = None) -> DataFrame:
-    """Store a catalog view of consent at first delivery for the users a day's run appended or updated.
+    """Store a catalog view of consent at first delivery for the users a day's run appended or updated."""
+    lake = prepared_daily_run(spark, data_dir)
+    lake.database = database or _database()
+    lake.publish(spark, BATCH_THROUGH)
+    return store_upsert_view(spark, lake.database, RUN_TS_THROUGH.date())
+
 
-    The view reads the stored first-delivery and consent-history tables through
-    the catalog, so it follows them when they change.
+def store_upsert_view(spark, database: str, run_date: _dt.date) -> DataFrame:
+    """Store and read the view over a database that a lake publishes its tables to.
+
+    Every later run moves the tables on, and the view with them.
     """
-    lake = prepared_daily_run(spark, data_dir)
-    database = database or _database()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in (runs.FIRST_DELIVERY, runs.CONSENT_HISTORY):
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        spark.sql(
-            f"CREATE TABLE {database}.{table} USING parquet LOCATION '{lake.snapshot_path(table, BATCH_THROUGH)}'"
-        )
-    run_date = RUN_TS_THROUGH.date().isoformat()
     spark.sql(
         f"""CREATE OR REPLACE VIEW {database}.{CONSENT_UPSERT_VIEW} AS
         WITH changed AS (
@@ -85,7 +84,7 @@ def consent_upsert_view(spark, data_dir, database: str | None = None) -> DataFra
           FROM {database}.{runs.FIRST_DELIVERY}
           WHERE changed_method IN ('update', 'append')
             AND date_from_unix_date(CAST(floor(unix_micros(changed_timestamp) / 86400000000) AS INT))
-                = DATE '{run_date}'
+                = DATE '{run_date.isoformat()}'
         ), versions AS (
           SELECT * FROM {database}.{runs.CONSENT_HISTORY}
           WHERE end_timestamp IS NULL OR end_timestamp > start_timestamp

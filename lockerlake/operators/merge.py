@@ -57,10 +57,10 @@ def assert_unique_keys(source: DataFrame, keys: list[str], what: str = "merge so
     )
 
 
-def _sides(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def _sides(target: DataFrame, source: DataFrame, keys: list[str], how: str = "full_outer") -> DataFrame:
     t = target.select(*keys, *[F.col(c).alias(_T + c) for c in target.columns if c not in keys], F.lit(True).alias("_t_in"))
     s = source.select(*keys, *[F.col(c).alias(_S + c) for c in source.columns if c not in keys], F.lit(True).alias("_s_in"))
-    return t.join(s, keys, "full_outer")
+    return t.join(s, keys, how)
 
 
 def merge_upsert_tracked(
@@ -71,17 +71,19 @@ def merge_upsert_tracked(
     update_when: Callable[[Side, Side], Column] | None = None,
     method: str = "changed_method",
     stamp: str = "changed_timestamp",
+    insert: bool = True,
 ) -> DataFrame:
     """Upsert with audit columns.
 
     Matched rows take the source's values and are marked ``'update'`` (only
     where ``update_when(t, s)`` holds, if given; otherwise the target row is
-    kept). Source rows without a match are inserted and marked ``'append'``.
+    kept). Source rows without a match are inserted and marked ``'append'``, or
+    ignored without ``insert``.
     Both get ``run_ts`` as their change time. ``source`` has the target's
     columns except the two audit columns.
     """
     source = assert_unique_keys(source, keys)
-    joined = _sides(target, source, keys)
+    joined = _sides(target, source, keys, "full_outer" if insert else "left_outer")
     t, s = Side(_T), Side(_S)
     matched = F.col("_t_in") & F.col("_s_in")
     take_source = F.col("_s_in") & ~F.coalesce(F.col("_t_in"), F.lit(False))
@@ -104,19 +106,6 @@ def merge_upsert_tracked(
     return joined.select(*out)
 
 
-def merge_update(
-    target: DataFrame,
-    source: DataFrame,
-    keys: list[str],
-    run_ts: _dt.datetime | str | None,
-    method: str = "changed_method",
-    stamp: str = "changed_timestamp",
-) -> DataFrame:
-    """Overwrite matched rows and mark them ``'update'``; ignore unmatched source rows."""
-    matched_source = source.join(target.select(*keys), keys, "left_semi")
-    return merge_upsert_tracked(target, matched_source, keys, run_ts, method=method, stamp=stamp)
-
-
 def merge_accumulate(
     target: DataFrame,
     source: DataFrame,

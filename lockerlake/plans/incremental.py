@@ -39,6 +39,11 @@ def daily_first_delivery(state: DataFrame, batch: DataFrame, run_ts) -> DataFram
     return merge_upsert_tracked(state, first_deliveries(batch), ["user_id"], run_ts, update_when=_earlier)
 
 
+def correct_first_delivery(state: DataFrame, batch: DataFrame, run_ts) -> DataFrame:
+    """Correct known users whose batch holds an earlier delivery; leave new users out."""
+    return merge_upsert_tracked(state, first_deliveries(batch), ["user_id"], run_ts, update_when=_earlier, insert=False)
+
+
 def first_delivery_changes(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Users whose first delivery the batch sets or moves earlier, with old and new values.
 

@@ -104,10 +104,20 @@ _LAYER = {USER_REPORT: "gold"}
 
 
 class Lake:
-    """Where a pipeline's landing folders and stored tables live."""
+    """Where a pipeline's landing folders and stored tables live.
 
-    def __init__(self, root: str, delivery_landing: str | None = None, consent_landing: str | None = None):
+    With a ``database``, its catalog tables show the snapshots of the last run.
+    """
+
+    def __init__(
+        self,
+        root: str,
+        delivery_landing: str | None = None,
+        consent_landing: str | None = None,
+        database: str | None = None,
+    ):
         self.root = root.rstrip("/")
+        self.database = database
         self.delivery_landing = delivery_landing or f"{self.root}/landing/deliveries"
         self.consent_landing = consent_landing or f"{self.root}/landing/consents"
         self.bronze_deliveries = f"{self.root}/bronze/deliveries"
@@ -136,10 +146,18 @@ class Lake:
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    def read_all(self, spark: SparkSession, table: str) -> DataFrame:
-        """Every snapshot of a table, with its ``snapshot_date`` column."""
-        schema = T.StructType(SCHEMAS[table].fields + [T.StructField("snapshot_date", T.DateType())])
-        return spark.read.schema(schema).parquet(self.table_root(table))
+    def publish(self, spark: SparkSession, day: _dt.date) -> None:
+        """Point the catalog tables at the snapshots of ``day``, so that views over them follow the runs."""
+        if self.database is None:
+            return
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        for table in SCHEMAS:
+            name, path = f"{self.database}.{table}", self.snapshot_path(table, day)
+            if spark.catalog.tableExists(name):
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                spark.catalog.refreshTable(name)
+            else:
+                spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
     def snapshot_days(self, spark: SparkSession, table: str = USER_REPORT) -> list[_dt.date]:
         days = []
@@ -191,6 +209,7 @@ def build_silver_and_report(spark: SparkSession, lake: Lake, deliveries: DataFra
     top = top_items(usage.select("user_id", "parcel_locker_id", "count"), "user_id", "parcel_locker_id")
     report = assemble_report(firsts, top, at_first, silver.current_consent(history), silver.cohort_sizes(firsts))
     lake.write(report, USER_REPORT, day)
+    lake.publish(spark, day)
 
 
 def run_init(spark: SparkSession, lake: Lake, through: _dt.date | None, run_ts) -> _dt.date:
@@ -246,6 +265,7 @@ def apply_daily(spark: SparkSession, lake: Lake, after: _dt.date, through: _dt.d
             refresh,
         )
         lake.write(report, USER_REPORT, through)
+        lake.publish(spark, through)
     finally:
         batch.unpersist()
         consent_batch.unpersist()

@@ -1,13 +1,14 @@
 """JSON lines from the inbox: parsing with a fixed nullable schema, and validation.
 
-A line is parsed once into Spark's ``VARIANT`` type (``try_parse_json``), which
-keeps each value's JSON type, so the checks below tell a string from a number
-or a boolean from a quoted boolean without a Python UDF. A line is a valid
+The fields of interest are parsed into Spark's ``VARIANT`` type, which keeps each
+value's JSON type, so the checks below tell a string from a number or a boolean
+from a quoted boolean without a Python UDF. A line is a valid
 record when it is a JSON object whose fields of interest are each absent,
 ``null`` or of the expected JSON type, and whose timestamp, when given, is an
 ISO-8601 date-time with a zone (``Z`` or ``+hh:mm``/``-hh:mm``). Other keys are
-ignored. Blank lines are skipped; every other line is either a record or
-invalid. A line with the same key twice is ambiguous and counts as invalid.
+ignored, also when they are repeated. Blank lines are skipped; every other line
+is either a record or invalid. Where a field of interest comes twice, the last
+value counts.
 """
 
 from __future__ import annotations
@@ -47,25 +48,21 @@ CONSENT_RECORD = RecordSpec(
 )
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+#: Holds a line's text when it is not a JSON object.
+_BROKEN = "_broken"
 
 
-def _json_type(v: Column, name: str) -> Column:
-    """JSON type name of a field (``STRING``, ``BOOLEAN``, ``VOID`` for null, ...); NULL when absent."""
-    return F.schema_of_variant(_field(v, name))
-
-
-def _value(v: Column, name: str, kind: T.DataType) -> tuple[Column, Column]:
-    """(value, is acceptable) for one field."""
-    jtype = _json_type(v, name)
+def _value(v: Column, kind: T.DataType) -> tuple[Column, Column]:
+    """(value, is acceptable) for one field's variant, which is NULL when the field is absent."""
+    # STRING, BOOLEAN, VOID for null, ...
+    jtype = F.schema_of_variant(v)
     absent_or_null = jtype.isNull() | (jtype == "VOID")
     if isinstance(kind, T.TimestampType):
-        text = F.try_variant_get(v, f"$.{name}", "string")
+        text = F.try_variant_get(v, "$", "string")
         instant = F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
         ok = absent_or_null | ((jtype == "STRING") & instant.isNotNull())
         return F.when(jtype == "STRING", instant), ok
-    value = F.try_variant_get(v, f"$.{name}", kind.simpleString())
+    value = F.try_variant_get(v, "$", kind.simpleString())
     ok = absent_or_null | (jtype == _JSON_TYPE[kind])
     return F.when(jtype == _JSON_TYPE[kind], value), ok
 
@@ -76,11 +73,12 @@ def parse_lines(lines: DataFrame, spec: RecordSpec, line: str = "line") -> DataF
     Keeps the input's other columns. Parsed fields are NULL on invalid lines.
     """
     nonblank = lines.filter(F.col(line).rlike(r"\S"))
-    parsed = nonblank.withColumn("_v", F.try_parse_json(F.col(line)))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False))
-    values, checks = {}, [is_object]
+    fields = ", ".join(f"{name} variant" for name in spec.fields)
+    options = {"columnNameOfCorruptRecord": _BROKEN}
+    parsed = nonblank.withColumn("_v", F.from_json(F.col(line), f"{fields}, {_BROKEN} string", options))
+    values, checks = {}, [F.col("_v").isNotNull() & F.col("_v")[_BROKEN].isNull()]
     for name, kind in spec.fields.items():
-        value, ok = _value(F.col("_v"), name, kind)
+        value, ok = _value(F.col("_v")[name], kind)
         values[name] = value
         checks.append(F.coalesce(ok, F.lit(False)))
     valid = checks[0]

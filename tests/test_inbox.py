@@ -33,6 +33,12 @@ def test_odd_lines(spark):
         ('{"user_id": "u5", "parcel_locker_id": "LKA00001", "delivery_timestamp": "2025-02-01T10:00:00"}', False),
         ('{"user_id": "u6", "parcel_locker_id": "LKA00001", "delivery_timestamp": "2025-02-01T1', False),
         ('[1, 2]', False),
+        ('[{"user_id": "u7"}]', False),
+        ('null', False),
+        ('"u8"', False),
+        ('{"note": 1, "user_id": "u9", "note": {"a": 1, "a": 2}}', True),
+        ('{"user_id": {"id": "u10"}}', False),
+        ('\t \r', None),
         ('', None),
         ('   ', None),
     ]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lockerlake.jobs import catalog, report, runs
-from lockerlake.jobs.params import BATCH_AFTER, BATCH_THROUGH, FOLD_START, RUN_TS_THROUGH
+from lockerlake.jobs.params import BATCH_AFTER, BATCH_THROUGH, FOLD_START, RUN_TS_THROUGH, end_of_day
 from lockerlake.sources.feeds import read_table
 from tests.conftest import assert_same_rows, duck, rows_of
 
@@ -134,3 +134,19 @@ def test_day_by_day_runs_end_at_the_full_report(spark, small_dir, tmp_path):
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     got = runs.daily_fold_report(spark, str(tmp_path))
     assert rows_of(got) == rows_of(report.init_user_report(spark, small_dir, through))
+
+
+def test_stored_view_follows_the_next_run(spark, small_dir):
+    from lockerlake.plans import runs as plan
+
+    lake = runs.prepared_daily_run(spark, small_dir)
+    lake.database = "view_follows"
+    lake.publish(spark, BATCH_THROUGH)
+    next_day = BATCH_THROUGH + dt.timedelta(days=1)
+    view = catalog.store_upsert_view(spark, lake.database, next_day)
+    assert view.count() == 0
+    plan.run_daily(spark, lake, BATCH_THROUGH, next_day, end_of_day(next_day))
+    changed = lake.read(spark, plan.FIRST_DELIVERY, next_day).filter(F.to_date("changed_timestamp") == F.lit(next_day))
+    want = lake.read(spark, plan.CONSENT_AT_FIRST, next_day).join(changed, "user_id", "left_semi")
+    got = spark.table(f"{lake.database}.{catalog.CONSENT_UPSERT_VIEW}")
+    assert rows_of(got) == rows_of(want.select(*got.columns)) != []
