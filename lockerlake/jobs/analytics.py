@@ -9,7 +9,7 @@ over the user key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockerlake.functions.columns import utc_date
@@ -115,6 +115,75 @@ def locker_daily_load(spark, data_dir) -> DataFrame:
     )
 
 
+def locker_zone_load(spark, data_dir) -> DataFrame:
+    """Deliveries and distinct users per locker zone and week, for planning capacity.
+
+    The zone is the letter in the locker id, whatever its case and the blanks
+    around the id; NULL for ids of another form. Weeks start on Monday, in UTC.
+    """
+    deliveries = valid_deliveries(read_deliveries(spark, data_dir))
+    letter = F.upper(F.regexp_extract("parcel_locker_id", r"\A *[Ll][Kk]([A-Za-z])[0-9]{5} *\z", 1))
+    return deliveries.groupBy(F.nullif(letter, F.lit("")).alias("zone"), _week("timestamp").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.countDistinct("user_id").alias("users")
+    )
+
+
+def _week(instant: str) -> Column:
+    return F.trunc(utc_date(instant), "week")
+
+
+def cohort_retention(spark, data_dir) -> DataFrame:
+    """How many users of each first-delivery week receive parcels again in each later week.
+
+    A user is reduced to the set of their active weeks in one shuffle. What
+    follows has one row per pair of weeks, so its windows see no user rows.
+    """
+    deliveries = valid_deliveries(read_deliveries(spark, data_dir))
+    users = deliveries.groupBy("user_id").agg(F.collect_set(_week("timestamp")).alias("weeks"))
+    active = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    pairs = active.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("users"))
+    cohorts = pairs.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "users"))).alias("active"), F.max("week").alias("last")
+    )
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy()))
+    weeks = F.sequence("cohort_week", "last", F.expr("INTERVAL 7 DAYS"))
+    counted = cohorts.select("cohort_week", "active", F.posexplode(weeks).alias("weeks_since", "week"))
+    return counted.select(
+        "cohort_week",
+        "weeks_since",
+        F.col("active")[F.col("cohort_week")].alias("cohort_users"),
+        F.coalesce(F.col("active")[F.col("week")], F.lit(0)).cast("bigint").alias("active_users"),
+    ).withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+
+
+def consented_users_by_day(spark, data_dir) -> DataFrame:
+    """Users who consent at the end of each UTC day, with those gained and lost since the day before.
+
+    Changes are first reduced to one value per user and day (a withdrawal wins
+    at equal instants), so even a user with very many changes has at most one
+    row per day in the ordered step.
+    """
+    consents = valid_consents(read_consents(spark, data_dir))
+    last = F.max(F.struct("timestamp", silver.withdrawal_last().alias("withdrawn")))
+    ends = consents.groupBy("user_id", utc_date("timestamp").alias("day")).agg((~last["withdrawn"]).alias("consents"))
+    before = F.coalesce(F.lag("consents").over(Window.partitionBy("user_id").orderBy("day")), F.lit(False))
+    changes = ends.withColumn("before", before).groupBy("day").agg(
+        F.count_if(F.col("consents") & ~F.col("before")).alias("gained"),
+        F.count_if(~F.col("consents") & F.col("before")).alias("lost"),
+    )
+    # One row per day from here on.
+    by_day = Window.orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("day"))
+    total = F.sum(F.col("gained") - F.col("lost")).over(by_day)
+    filled = changes.select("day", "gained", "lost", total.alias("consenting_users"), until.alias("until"))
+    days = filled.select("*", F.posexplode(F.sequence("day", "until")).alias("after", "_day"))
+    return days.select(
+        F.col("_day").alias("day"),
+        "consenting_users",
+        *[F.when(F.col("after") == 0, F.col(c)).otherwise(0).cast("bigint").alias(c) for c in ("gained", "lost")],
+    )
+
+
 def approx_distinct_users_per_locker(spark, data_dir) -> DataFrame:
     """Distinct users per locker from a HyperLogLog++ sketch, exact for small lockers.
 
@@ -226,3 +295,48 @@ LOCKER_DAILY_LOAD_SQL = (
        count(*) AS deliveries, count(DISTINCT user_id) AS users
 FROM d GROUP BY 1, 2"""
 )
+
+LOCKER_ZONE_LOAD_SQL = (
+    "WITH"
+    + feed_ctes()
+    + """SELECT nullif(upper(regexp_extract(parcel_locker_id, '^ *[Ll][Kk]([A-Za-z])[0-9]{5} *$', 1)), '') AS zone,
+       CAST(date_trunc('week', timezone('UTC', timestamp)) AS DATE) AS week_start,
+       count(*) AS deliveries, count(DISTINCT user_id) AS users
+FROM d GROUP BY 1, 2"""
+)
+
+COHORT_RETENTION_SQL = (
+    "WITH"
+    + feed_ctes()
+    + """, w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', timestamp)) AS DATE) AS week FROM d),
+first_week AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1),
+size AS (SELECT cohort_week, count(*) AS cohort_users FROM first_week GROUP BY 1),
+weeks AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM w)
+SELECT s.cohort_week, CAST((k.week - s.cohort_week) // 7 AS INT) AS weeks_since, s.cohort_users,
+       count(w.user_id) AS active_users, count(w.user_id) / s.cohort_users AS retention
+FROM size s JOIN weeks k ON k.week >= s.cohort_week
+JOIN first_week f ON f.cohort_week = s.cohort_week
+LEFT JOIN w ON w.user_id = f.user_id AND w.week = k.week
+GROUP BY s.cohort_week, k.week, s.cohort_users"""
+)
+
+CONSENTED_USERS_BY_DAY_SQL = (
+    "WITH"
+    + feed_ctes()
+    + """, days AS (
+  SELECT CAST(unnest(generate_series(min(t), max(t), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT CAST(timezone('UTC', timestamp) AS DATE) AS t FROM c)
+), state AS (
+  SELECT k.day, h.user_id FROM days k JOIN hist h
+    ON CAST(timezone('UTC', h.start_timestamp) AS DATE) <= k.day
+   AND (h.end_timestamp IS NULL OR CAST(timezone('UTC', h.end_timestamp) AS DATE) > k.day)
+  WHERE h.marketing_consent
+)
+SELECT k.day,
+       (SELECT count(*) FROM state s WHERE s.day = k.day) AS consenting_users,
+       (SELECT count(*) FROM state s ANTI JOIN state p ON p.user_id = s.user_id AND p.day = s.day - 1
+        WHERE s.day = k.day) AS gained,
+       (SELECT count(*) FROM state p ANTI JOIN state s ON s.user_id = p.user_id AND s.day = p.day + 1
+        WHERE p.day = k.day - 1) AS lost
+FROM days k"""
+)

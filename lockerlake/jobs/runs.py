@@ -28,7 +28,14 @@ from lockerlake.plans import incremental, runs
 from lockerlake.plans.change_feed import changes_by_day
 from lockerlake.plans.runs import Lake
 from lockerlake.plans.storage import compact_partitions, new_run_dir, rewrite_in_place, work_root
-from lockerlake.sources.feeds import consent_is_valid, delivery_is_valid, read_consents, read_deliveries
+from lockerlake.sources.feeds import (
+    consent_is_valid,
+    delivery_is_valid,
+    landed_between,
+    read_consents,
+    read_deliveries,
+    valid_deliveries,
+)
 from lockerlake.sources.landing import (
     CONSENT_FEED,
     DELIVERY_FEED,
@@ -183,6 +190,23 @@ def daily_user_report(spark, data_dir) -> DataFrame:
     return _daily_table(spark, data_dir, runs.USER_REPORT)
 
 
+def correct_known_first_deliveries(
+    spark, data_dir, after=_dt.date(2025, 1, 26), through=_dt.date(2025, 2, 2)
+) -> DataFrame:
+    """Correct the stored first deliveries of known users from a late batch, adding no new users.
+
+    The corrected table is stored as the snapshot of ``through`` and read back.
+    """
+    lake = Lake(new_run_dir(spark, "corrections"))
+    rows = read_deliveries(spark, data_dir)
+    table = runs.silver.init_first_delivery(valid_deliveries(rows, after), end_of_day(after))
+    lake.write(table, runs.FIRST_DELIVERY, after)
+    known = lake.read(spark, runs.FIRST_DELIVERY, after)
+    batch = valid_deliveries(landed_between(rows, after, through))
+    lake.write(incremental.correct_first_delivery(known, batch, end_of_day(through)), runs.FIRST_DELIVERY, through)
+    return lake.read(spark, runs.FIRST_DELIVERY, through)
+
+
 def changed_silver_rows(spark, data_dir) -> DataFrame:
     """First-delivery rows appended or updated by the run of ``BATCH_THROUGH``."""
     lake = prepared_daily_run(spark, data_dir)
@@ -356,6 +380,20 @@ DAILY_CONSENT_AT_FIRST_SQL = (
 FROM at_first a JOIN moved m ON m.user_id = a.user_id LEFT JOIN consent_batch b ON b.user_id = a.user_id"""
 )
 
+CORRECT_KNOWN_FIRST_DELIVERIES_SQL = (
+    "WITH"
+    + feed_ctes(_dt.date(2025, 2, 2))
+    + """, known AS (
+  SELECT user_id, min((timestamp, parcel_locker_id)) AS old FROM d WHERE landing_date <= DATE '2025-01-26' GROUP BY 1
+)
+SELECT f.user_id, f.parcel_locker_id AS id_parcel_locker_first_used, f.day AS date_first_received_parcel,
+       f.timestamp AS timestamp_first_received_parcel,
+       CASE WHEN (f.timestamp, f.parcel_locker_id) < k.old THEN 'update' ELSE 'init' END AS changed_method,
+       CASE WHEN (f.timestamp, f.parcel_locker_id) < k.old THEN TIMESTAMPTZ '2025-02-02 23:59:59+00'
+            ELSE TIMESTAMPTZ '2025-01-26 23:59:59+00' END AS changed_timestamp
+FROM firsts f JOIN known k ON k.user_id = f.user_id"""
+)
+
 CHANGED_SILVER_ROWS_SQL = f"SELECT * FROM ({DAILY_FIRST_DELIVERY_SQL}) WHERE changed_method IN ('update', 'append')"
 UNTOUCHED_SINCE_INIT_SQL = f"SELECT * FROM ({DAILY_LOCKER_USAGE_SQL}) WHERE changed_method = 'init'"
 DELETE_APPENDED_CONSENT_ROWS_SQL = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lockerlake.jobs import analytics, as_coded, quality
+from lockerlake.jobs import analytics, as_coded, audit, quality, runs
 from tests.conftest import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -15,6 +15,12 @@ CASES = [
     (analytics.consent_transition_counts, analytics.CONSENT_TRANSITION_COUNTS_SQL),
     (analytics.busiest_lockers, analytics.BUSIEST_LOCKERS_SQL),
     (analytics.locker_daily_load, analytics.LOCKER_DAILY_LOAD_SQL),
+    (analytics.locker_zone_load, analytics.LOCKER_ZONE_LOAD_SQL),
+    (analytics.cohort_retention, analytics.COHORT_RETENTION_SQL),
+    (analytics.consented_users_by_day, analytics.CONSENTED_USERS_BY_DAY_SQL),
+    (audit.reconcile_report, audit.RECONCILE_REPORT_SQL),
+    (audit.full_feed_report, audit.FULL_FEED_REPORT_SQL),
+    (runs.correct_known_first_deliveries, runs.CORRECT_KNOWN_FIRST_DELIVERIES_SQL),
     (as_coded.usage_dense_rank, as_coded.USAGE_DENSE_RANK_SQL),
     (as_coded.top_ranks_with_ties, as_coded.TOP_RANKS_WITH_TIES_SQL),
     (as_coded.pivot_top_ranks, as_coded.PIVOT_TOP_RANKS_SQL),
@@ -88,3 +94,10 @@ def test_consent_history_as_coded_one_current_per_user(spark, odd_dir):
     hist = as_coded.consent_history_as_coded(spark, odd_dir)
     per_user = hist.groupBy("user_id").agg(F.sum((F.col("flag") == "current").cast("int")).alias("n"))
     assert per_user.filter(F.col("n") != 1).count() == 0
+
+
+def test_repeated_full_feed_report_appends_nothing(spark, odd_dir):
+    first = rows_of(audit.full_feed_report(spark, odd_dir, "full_feed_twice"))
+    size = spark.table("full_feed_twice.deliveries").count()
+    assert rows_of(audit.full_feed_report(spark, odd_dir, "full_feed_twice")) == first
+    assert spark.table("full_feed_twice.deliveries").count() == size
