@@ -7,8 +7,8 @@ exponential key divided by its quality weight, and documents are taken in key
 order until their sizes add up to the rest.
 
 A source may hold a third of all documents, so its keys are never sorted in one
-task. Keys are first summed in about sqrt(n) buckets; only the one bucket in
-which a source's budget runs out is sorted row by row.
+task. Keys are first summed in buckets that hold about sqrt(n) documents at most;
+only the one bucket in which a source's budget runs out is sorted row by row.
 """
 
 from __future__ import annotations
@@ -85,11 +85,11 @@ def mix_sources(
     columns named like a result column are replaced. Reruns give the same mix.
     """
     buckets = max(1, math.isqrt(docs.count()))
-    key = -F.log(uniform("doc_id", seed=seed)) / F.greatest(F.coalesce(quality, F.lit(1.0)), F.lit(1e-6)) if (
-        quality is not None
-    ) else -F.log(uniform("doc_id", seed=seed))
+    quality = F.lit(1.0) if quality is None else F.greatest(F.coalesce(quality, F.lit(1.0)), F.lit(1e-6))
+    key = F.greatest(-F.log(uniform("doc_id", seed=seed)) / quality, F.lit(1e-300))
     drawn = docs.withColumn("size", size).withColumn("_key", key)
-    drawn = drawn.withColumn("_bucket", F.floor((F.lit(1.0) - F.exp(-F.col("_key"))) * buckets))
+    # On a log scale, exponential keys spread equally wide whatever their quality weight.
+    drawn = drawn.withColumn("_bucket", F.floor(F.log("_key") * buckets))
 
     sums = stored(drawn.groupBy("source", "_bucket").agg(F.sum("size").alias("bucket_size")), "mix-buckets")
     targets = source_targets(sums.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weight, max_repeats)

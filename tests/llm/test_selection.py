@@ -47,6 +47,16 @@ def test_mix_targets_and_budgets(docs):
     assert {(r["doc_id"], r["copies"]) for r in mixed(docs).collect()} == {(r["doc_id"], r["copies"]) for r in rows}
 
 
+def test_mix_of_poor_documents_keeps_to_the_target(spark):
+    """A low quality weight for all documents changes their keys' scale, not the words taken."""
+    docs = spark.range(4000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', 'b') AS source", "id % 7 AS n")
+    for quality in (0.05, 1.0, 40.0):
+        rows = mixing.mix_sources(docs, F.col("n"), mixing.cycled_weights(5, 2), F.lit(quality)).collect()
+        for s in "ab":
+            own = [r for r in rows if r["source"] == s]
+            assert abs(sum(r["copies"] * r["size"] for r in own) - own[0]["target"]) <= 3
+
+
 def test_mix_empty_and_clashing_columns(docs, none):
     assert mixed(none).count() == 0
     clash = docs.withColumns({"copies": F.lit("x"), "Target": F.lit(1), "size": F.lit("y")})
