@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lockerlake.functions.columns import run_clock, utc_date
 from lockerlake.operators.firsts import first_event, first_event_unordered
-from lockerlake.operators.history import CURRENT, latest_value, scd2_history, version_in_force
+from lockerlake.operators.history import CURRENT, latest_value, scd2_history
 from lockerlake.operators.usage import usage_counts
 
 INIT = "init"
@@ -117,22 +117,21 @@ def consent_at_first(firsts: DataFrame, history: DataFrame) -> DataFrame:
 
     ``if_marketing_consent_when_first_parcel`` is false and the bounds NULL when
     no version was in force (or the user has no consent row at all).
+
+    A user has one first delivery, so the version in force is the last of those
+    that began by then: a join and a grouped maximum on ``user_id``, without
+    ordering anything.
     """
     facts = firsts.select("user_id", "timestamp_first_received_parcel", "date_first_received_parcel")
-    found = version_in_force(
-        facts,
-        non_empty_versions(history),
-        "user_id",
-        "timestamp_first_received_parcel",
-        "start_timestamp",
-        withdrawal_last(),
-        ["marketing_consent", "start_timestamp", "end_timestamp"],
-    )
+    begun = non_empty_versions(history).join(facts.drop("date_first_received_parcel"), "user_id")
+    begun = begun.filter(F.col("start_timestamp") <= F.col("timestamp_first_received_parcel"))
+    last = F.max(F.struct("start_timestamp", "end_timestamp", "marketing_consent"))
+    found = facts.join(begun.groupBy("user_id").agg(last.alias("_last")), "user_id", "left")
     return found.select(
         "user_id",
-        F.coalesce(F.col("marketing_consent"), F.lit(False)).alias("if_marketing_consent_when_first_parcel"),
-        "start_timestamp",
-        "end_timestamp",
+        F.coalesce(F.col("_last.marketing_consent"), F.lit(False)).alias("if_marketing_consent_when_first_parcel"),
+        "_last.start_timestamp",
+        "_last.end_timestamp",
         "date_first_received_parcel",
     )
 
@@ -144,9 +143,8 @@ def init_consent_at_first(firsts: DataFrame, history: DataFrame, run_ts) -> Data
 def cohort_sizes(firsts: DataFrame) -> DataFrame:
     """Users per first-delivery date.
 
-    One row per date, so the result is bounded by the calendar span; joins with
-    it are left to adaptive execution, which broadcasts it once its measured
-    size is under the broadcast threshold and shuffles otherwise.
+    One row per date, so the result is bounded by the calendar span, however many
+    users there are.
     """
     return firsts.groupBy("date_first_received_parcel").agg(
         F.count(F.lit(1)).alias("num_users_when_first_parcel")
