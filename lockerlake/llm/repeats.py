@@ -34,6 +34,8 @@ ANCHOR = 20
 #: Bytes of text per group of documents, and at most per pass over a group.
 GROUP_BYTES = 8 << 20
 CHUNK = 1 << 20
+#: Stands for a missing document id, and comes after all others.
+NO_ID = (1 << 63) - 1
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -275,13 +277,14 @@ def cut_repeats(docs: DataFrame, text: bool = True) -> DataFrame:
     ``text``, the remaining bytes as ``kept``. Matches are judged on the input
     texts and never cross documents; repeats within one document stay. Null
     and empty texts, and texts under 50 bytes, lose nothing. Rows that share a
-    ``doc_id`` don't count as earlier than each other. No rows give no rows.
+    ``doc_id`` don't count as earlier than each other; those without one come
+    after all others. No rows give no rows.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(total // GROUP_BYTES) + 1
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"),
-        F.col("doc_id").cast("long"),
+        F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))), F.lit(groups)).alias("group"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.col("text").cast("binary").alias("text"),
     ).repartition("group")
 
@@ -306,7 +309,8 @@ def cut_repeats(docs: DataFrame, text: bool = True) -> DataFrame:
     second = windows.groupBy("route").applyInArrow(compare_windows, reply)
     replies = first.withColumn("step", F.lit(1)).unionByName(second.withColumn("step", F.lit(2)))
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return by_group.cogroup(replies.groupBy("group")).applyInArrow(finish, result)
+    cut = by_group.cogroup(replies.groupBy("group")).applyInArrow(finish, result)
+    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,20 +190,25 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
     ``max_bits`` differing bits, the document itself included. Texts without
     words (null, empty, blank) have fingerprint 0 and are linked like any
-    other. Repeated rows give repeated results. An empty table gives no rows.
+    other. Repeated rows give repeated results. Rows without a ``doc_id`` link
+    nothing; they take the component of documents with their fingerprint, else
+    null. An empty table gives no rows.
     """
     hashed = stored(docs.select("doc_id", fingerprint_of("text", shingle).alias("print")), "fingerprints")
-    prints = stored(hashed.groupBy("print").agg(F.min("doc_id").alias("node")), "prints")
+    prints = stored(hashed.groupBy("print").agg(F.min("doc_id").alias("node")).filter("node IS NOT NULL"), "prints")
     found = connected_components(near_links(prints, max_bits))
     labels = prints.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return hashed.join(labels, "print").select("doc_id", "print", "component_id")
+    return hashed.join(labels, "print", "left").select("doc_id", "print", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near-duplicates."""
+    """``docs`` with only the smallest ``doc_id`` of each group of near-duplicates.
+
+    Rows without a ``doc_id`` are all kept, as nothing tells them apart.
+    """
     groups = near_duplicates(docs, shingle, max_bits)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = groups.filter("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("_kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

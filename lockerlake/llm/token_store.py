@@ -96,6 +96,7 @@ class Encoder:
             out += [data[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
         return out
 
+
 @cache
 def worker_encoder(path: str) -> Encoder:
     """One encoder per Python worker, so that its memory of parts serves all its tasks."""
@@ -168,11 +169,12 @@ def decode_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, ba
 
 _BLOCK = pa.schema(
     [("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("base", pa.int64())]
-    + [(name, pa.binary()) for name in ("doc_ids", "doc_sizes", "rules", "rule_lengths", "symbols")]
+    + [("doc_ids", pa.list_(pa.int64()))]
+    + [(name, pa.binary()) for name in ("doc_sizes", "rules", "rule_lengths", "symbols")]
 )
 
 
-def _block(part: int, before: int, docs: list[int], ids: list[bytes]) -> pa.RecordBatch:
+def _block(part: int, before: int, docs: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
     rules, symbols, base = compress(np.frombuffer(b"".join(ids), "<u4"))
     sizes = np.array([len(x) // 4 for x in ids], "<i8")
     row = {
@@ -180,7 +182,7 @@ def _block(part: int, before: int, docs: list[int], ids: list[bytes]) -> pa.Reco
         "before": before,
         "n_ids": int(sizes.sum()),
         "base": base,
-        "doc_ids": np.array(docs, "<i8").tobytes(),
+        "doc_ids": docs,
         "doc_sizes": sizes.tobytes(),
         "rules": rules.astype("<u4").tobytes(),
         "rule_lengths": expansion_lengths(rules, base).astype("<i8").tobytes(),
@@ -194,8 +196,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 
     ``tokenizer`` is the file of a byte-level BPE tokenizer that every executor
     can open. Each document ends with ``end_id``. Null and empty texts have
-    only that. Repeated rows are written as often as they come. An empty table
-    gives an empty store.
+    only that. Repeated rows are written as often as they come. Rows without a
+    ``doc_id`` come first. An empty table gives an empty store.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +217,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             yield _block(part, before, docs_held, ids_held)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    kinds = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
+    kinds = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary", pa.list_(pa.int64()): "array<long>"}
     ordered.mapInArrow(encode, ", ".join(f"{f.name} {kinds[f.type]}" for f in _BLOCK)).write.parquet(path)
 
 
@@ -238,8 +240,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(np.frombuffer(row["doc_sizes"], "<i8"))
                 begins = np.concatenate(([0], ends[:-1]))
                 cut = [ids[4 * a : 4 * b] for a, b in zip(begins.tolist(), ends.tolist())]
-                columns = [np.frombuffer(row["doc_ids"], "<i8"), begins + row["first"] + row["before"], cut]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns[:2]), pa.array(cut, pa.binary())], ["doc_id", "start", "ids"])
+                columns = [
+                    pa.array(row["doc_ids"], pa.int64()),
+                    pa.array(begins + row["first"] + row["before"]),
+                    pa.array(cut, pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
     return blocks.join(F.broadcast(first), "part").mapInArrow(decode, "doc_id long, start long, ids binary")
 

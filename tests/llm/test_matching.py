@@ -155,3 +155,29 @@ def test_tool_calls(spark):
     }
     assert found[1, "x"]["json"] == '{"arguments":{"a":2,"b":1.5},"id":"x","name":"add","result":"3.5","step":0}'
     assert steps(calls.limit(0)).count() == 0 and link_calls(calls.limit(0), results, schema).filter(F.lit(True)).count() == 0
+
+
+def test_rows_without_id(spark, rows):
+    """Missing ids lose no row and crash nothing."""
+    texts = [rows[1][1], rows[1][1], "quite another text " * 9, None]
+    docs = spark.createDataFrame([(5, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[3])], "doc_id long, text string")
+    groups = simhash.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in groups) == [(0, 0), (0, 0), (0, 5), (5, 5)]
+    assert simhash.one_of_each(docs).count() == 4
+    cut = repeats.cut_repeats(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in cut) == [(0, 0), (0, 0), (0, len(texts[1])), (5, 0)]
+    store = new_run_dir(spark, "tokens")
+    token_store.write_tokens(docs, store, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert [r["doc_id"] for r in token_store.read_tokens(spark, store).orderBy("start").collect()] == [None, None, None, 5]
+
+
+def test_selection_without_ids(spark, rows):
+    from lockerlake.llm import grading, language, mixing, quality_rules, sharding
+    from lockerlake.llm.common import word_count
+
+    docs = spark.createDataFrame([(None, r[1], None, None) for r in rows[:20]], "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix_sources(docs, word_count("text"), mixing.cycled_weights(5, 2, 1))
+    model = grading.fit_grades(docs.withColumn("grade", F.lit(1)))
+    found = language.identify(docs, language.learn_languages(docs))
+    for out in (mixed, sharding.shard_by_size(docs), quality_rules.judge(docs), grading.with_grades(docs, model, 1), found):
+        assert out.count() == len(out.collect()) == 20
