@@ -3,7 +3,7 @@
 Texts are tokenized and written in ascending ``doc_id`` order. A block holds
 the ids of about a million tokens, compressed by pair replacement (Re-Pair):
 frequent pairs of neighbouring symbols are replaced by new symbols, round after
-round. The rules are stored with the block, and each symbol's expansion length
+round, until none is left. The rules are stored with the block, and each symbol's expansion length
 follows from them, so any range of ids can be decoded without the rest.
 
 Blocks are rows of a Parquet table, written and committed by Spark, so the
@@ -28,12 +28,8 @@ from lockerlake.llm.common import read_documents
 from lockerlake.plans.storage import new_run_dir
 
 BLOCK_IDS = 1 << 20
-ROUNDS = 4
-#: Pairs are counted on every such place; all places are replaced.
-COUNT_EVERY = 8
-#: Counted places from which a pair gets a rule, and rules a round may add.
+#: Places from which a pair gets a rule. Rules for rarer pairs take more room than they save.
 FREQUENT = 8
-RULES_PER_ROUND = 2_000
 END_ID = 2
 #: Characters of text whose ids a worker remembers.
 REMEMBERED = 8 << 20
@@ -42,6 +38,8 @@ PARTS_PER_RUN = 500
 #: A blank before another blank or at the end: such texts aren't cut at every blank.
 _LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 _BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
+#: An odd factor that spreads pairs over the high bits.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Encoder:
@@ -103,38 +101,72 @@ def worker_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    n = min(len(left), len(right))
-    return left[:n].astype(np.uint64) << np.uint64(32) | right[:n]
+def _every_other(at: np.ndarray) -> np.ndarray:
+    """Which of the ascending places are first, third and so on in their run of neighbours."""
+    run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
+    return (np.arange(len(at)) - run) % 2 == 0
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, int]:
-    """(rules, symbols, base): symbol ``base + i`` stands for the two symbols of ``rules[i]``."""
+def _frequent_places(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(pairs, rank, at, skipped) of the pairs that begin at ``places``.
+
+    ``pairs`` are the frequent ones, rarest first, and ``rank`` tells which of
+    them begins at each place ``at``. A run of equal symbols holds their pair at
+    every other place only; ``skipped`` are the places between.
+    """
+    left, right = symbols[places], symbols[places + 1]
+    pairs = left.astype(np.uint64) << np.uint64(32) | right
+    same = np.flatnonzero(left == right)
+    between = same[~_every_other(places[same])]
+    free = np.ones(len(places), bool)
+    free[between] = False
+    # A pair is at most as frequent as its hash, which spares most rare pairs the sort.
+    hashed = (pairs * _SPREAD >> np.uint64(44)).astype(np.int64)
+    some = np.flatnonzero(free & (np.bincount(hashed, minlength=1 << 20) >= FREQUENT)[hashed])
+    some = some[np.argsort(pairs[some])]
+    ordered = pairs[some]
+    starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    counts = np.diff(starts, append=len(some))
+    often = np.flatnonzero(counts >= FREQUENT)
+    often = often[np.argsort(counts[often], kind="stable")]
+    rank = np.full(len(starts), -1, np.int32)
+    rank[often] = np.arange(len(often))
+    rank = np.repeat(rank, counts)
+    return ordered[starts[often]], rank[rank >= 0], places[some[rank >= 0]], places[between]
+
+
+def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """(rules, symbols, base): symbol ``base + i`` stands for the two symbols of ``rules[i]``.
+
+    Where frequent pairs overlap, the most frequent is replaced. So each round
+    replaces at least the most frequent pair of all, and the rounds go on until
+    no pair is frequent. Replacements never make an older pair more frequent, so
+    places of rare pairs are counted again only when a neighbour changes.
+    """
     base = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
-    for _ in range(rounds):
-        sampled = _pairs(symbols[:-1:COUNT_EVERY], symbols[1::COUNT_EVERY])
-        found, counts = np.unique(sampled, return_counts=True)
-        found, counts = found[counts >= FREQUENT], counts[counts >= FREQUENT]
-        chosen = np.sort(found[np.argsort(-counts, kind="stable")[:RULES_PER_ROUND]])
-        if not len(chosen):
+    open_ = np.ones(len(symbols), bool)
+    open_[-1:] = False
+    while len(places := np.flatnonzero(open_)):
+        pairs, rank, at, skipped = _frequent_places(symbols, places)
+        if not len(pairs):
             break
-        new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        left, right = np.zeros((2, base + len(rules)), bool)
-        left[new[:, 0]] = right[new[:, 1]] = True
-        at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
-        pairs = _pairs(symbols[at], symbols[at + 1])
-        rule = np.searchsorted(chosen, pairs)
-        hit = chosen[np.minimum(rule, len(chosen) - 1)] == pairs
-        at, rule = at[hit], rule[hit]
-        # Of overlapping places, every other one is replaced, from the left.
-        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        free = (np.arange(len(at)) - run) % 2 == 0
-        at, rule = at[free], rule[free]
-        symbols[at] = (base + len(rules) + rule).astype(np.uint32)
+        open_[:] = False
+        open_[at] = open_[skipped] = True
+        # One more place on either side, so that all have neighbours.
+        placed = np.full(len(symbols) + 1, -1, np.int32)
+        placed[at + 1] = rank
+        wins = (rank > placed[at]) & (rank > placed[at + 2])
+        at, rank = at[wins], rank[wins]
+        used = np.bincount(rank, minlength=len(pairs)) >= FREQUENT
+        at, rank = at[used[rank]], rank[used[rank]]
+        new = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        symbols[at] = (base + len(rules) + np.cumsum(used) - 1)[rank]
+        open_[at - 1] = open_[at] = True
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
-        symbols, rules = symbols[kept], np.concatenate([rules, new])
+        symbols, open_, rules = symbols[kept], open_[kept], np.concatenate([rules, new])
+        open_[-1] = False
     return rules, symbols, base
 
 

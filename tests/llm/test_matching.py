@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -129,6 +130,17 @@ def test_token_blocks_decode_any_range():
         assert (token_store.decode_range(symbols, rules, lengths, base, a, b) == ids[a:b]).all()
 
 
+def test_long_repeated_passages_become_few_symbols():
+    """No frequent pair is left, however long the passages and wherever they lie."""
+    rng = np.random.default_rng(2)
+    passage = rng.integers(0, 50_000, 1_000)
+    ids = np.concatenate([x for _ in range(20) for x in (passage, rng.integers(50_000, 1 << 30, rng.integers(1, 9)))])
+    rules, symbols, base = token_store.compress(ids)
+    assert (token_store.expand(symbols, rules, base) == ids).all()
+    assert token_store.expansion_lengths(rules, base).max() == len(passage)
+    assert max(Counter(zip(symbols.tolist(), symbols[1:].tolist())).values()) < token_store.FREQUENT
+
+
 def test_tool_calls(spark):
     """The calls are made up; some are broken on purpose."""
     schema = {"add": {"a": ("integer", True), "b": ("number", False)}}
