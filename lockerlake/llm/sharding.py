@@ -2,12 +2,14 @@
 
 Documents are ordered by a hash of their text, so equal texts lie side by side.
 A sample in which a document's chance grows with its size gives the quantile
-boundaries of many small ranges. Each range's exact size is then summed, ranges
-that came out overfull (a text with very many copies) are subdivided by
-document id, and the ranges are dealt to the shards, largest first.
-
-Only the sample and one row per range reach the driver. Both are bounded by the
-parameters, whatever the corpus holds.
+boundaries of many small ranges. Each range's exact size is then summed. In
+ranges that came out overfull, a text whose copies alone exceed a range is set
+apart and subdivided by document id; the other texts are subdivided by their
+hash, so equal ones stay together. The parts are dealt to the shards, largest
+first.
+
+Only the sample, one row per part and the texts larger than a range reach the
+driver. All are bounded by the parameters, whatever the corpus holds.
 """
 
 from __future__ import annotations
@@ -47,6 +49,32 @@ def _splitters(docs: DataFrame, ranges: int, seed: int) -> np.ndarray:
     return np.unique(places[order][cuts])
 
 
+def _subdivide(ranged: DataFrame, overfull: dict[int, int], fair: float) -> tuple[DataFrame, DataFrame]:
+    """How to cut the ``overfull`` ranges (range -> bytes) into parts of about ``fair`` bytes.
+
+    Gives the parts of each range, and for each text larger than a range its
+    own parts, which are numbered after those of the other texts.
+    """
+    large = []
+    if overfull:
+        texts = ranged.filter(F.col("_range").isin(list(overfull))).groupBy("_range", "_place").agg(F.sum("_size").alias("size"))
+        large = sorted(texts.filter(F.col("size") > fair).collect())
+    left = dict(overfull)
+    for r in large:
+        left[r["_range"]] -= r["size"]
+    parts = {i: max(1, round(size / fair)) for i, size in left.items()}
+    free, apart = dict(parts), []
+    for r in large:
+        own = max(1, round(r["size"] / fair))
+        apart.append((r["_place"], free[r["_range"]], own))
+        free[r["_range"]] += own
+    spark = ranged.sparkSession
+    return (
+        spark.createDataFrame(list(parts.items()), "_range int, _parts int"),
+        spark.createDataFrame(apart, "_place long, _first long, _own_parts long"),
+    )
+
+
 def _deal(cells: list, shards: int) -> list[tuple[int, int, int, int]]:
     """(range, part, shard, rows placed before it in its shard), largest cells first."""
     heap = [(0, s) for s in range(shards)]
@@ -78,18 +106,13 @@ def shard_by_size(docs: DataFrame, shards: int = 24, seed: int = 9) -> DataFrame
         return pd.Series(np.searchsorted(bounds, place.to_numpy(), side="left").astype(np.int32))
 
     ranged = keyed.withColumn("_range", range_of("_place"))
-    sizes = ranged.groupBy("_range").agg(F.sum("_size").alias("size")).collect()
-    fair = max(1.0, sum(r["size"] for r in sizes) / ranges)
-    parts = np.ones(len(bounds) + 1, np.int64)
-    for r in sizes:
-        if r["size"] > 2 * fair:
-            parts[r["_range"]] = round(r["size"] / fair)
-    overfull = {int(i): int(parts[i]) for i in np.flatnonzero(parts > 1)}
-    part = F.lit(0).cast("long")
-    if overfull:
-        split = F.create_map(*[F.lit(x) for pair in overfull.items() for x in pair])
-        part = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.coalesce(split[F.col("_range")], F.lit(1)).cast("long"))
-    celled = ranged.withColumn("_part", part)
+    sizes = {r["_range"]: r["size"] for r in ranged.groupBy("_range").agg(F.sum("_size").alias("size")).collect()}
+    fair = max(1.0, sum(sizes.values()) / ranges)
+    split, apart = _subdivide(ranged, {i: size for i, size in sizes.items() if size > 2 * fair}, fair)
+    by_text = F.pmod(F.xxhash64(F.lit(seed), "_place"), F.coalesce("_parts", F.lit(1)).cast("long"))
+    by_id = F.col("_first") + F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("_own_parts"))
+    celled = ranged.join(F.broadcast(split), "_range", "left").join(F.broadcast(apart), "_place", "left")
+    celled = celled.withColumn("_part", F.coalesce(by_id, by_text)).drop("_parts", "_first", "_own_parts")
     cells = celled.groupBy("_range", "_part").agg(F.sum("_size").alias("size"), F.count("*").alias("n")).collect()
     plan = docs.sparkSession.createDataFrame(_deal(cells, shards), "_range int, _part long, shard int, _before long")
     place_in_cell = F.row_number().over(Window.partitionBy("_range", "_part").orderBy("_place", "doc_id"))

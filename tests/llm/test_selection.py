@@ -73,6 +73,23 @@ def test_shards_are_even_and_gapless(docs, none):
     assert sharding.shard_by_size(none).count() == 0
 
 
+def test_equal_texts_share_a_shard_beside_large_ones(spark):
+    """Long documents and a text with many copies fill ranges in which small groups lie too."""
+    texts = [f"small {i}" for i in range(900) for _ in range(3)] + [f"{i} long " * 2_000 for i in range(40)] + ["many copies " * 9] * 3_000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.shard_by_size(docs, shards=3).collect()
+    assert len(rows) == len(texts)
+    placed = {}
+    for r in rows:
+        placed.setdefault(r["text"], set()).add(r["shard"])
+    assert all(len(shards) == 1 for text, shards in placed.items() if text.startswith("small"))
+    assert len(placed["many copies " * 9]) == 3
+    sizes = Counter()
+    for r in rows:
+        sizes[r["shard"]] += len(r["text"]) + 8
+    assert max(sizes.values()) - min(sizes.values()) <= max(map(len, texts)) + 8
+
+
 def test_quality_measures_match_plain_counting(docs, none):
     for r in quality_rules.judge(docs).collect():
         text = r["text"] or ""
