@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -189,11 +189,21 @@ def expansion_lengths(rules: np.ndarray, base: int) -> np.ndarray:
     return lengths[base:]
 
 
-def decode_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: int, start: int, stop: int) -> np.ndarray:
-    """Ids ``start`` to ``stop`` of a block, expanding only the symbols that hold them."""
+def symbol_ends(symbols: np.ndarray, lengths: np.ndarray, base: int) -> np.ndarray:
+    """How many ids a block holds up to the end of each symbol."""
     each = np.ones(len(symbols), np.int64)
     each[symbols >= base] = lengths[symbols[symbols >= base] - base]
-    ends = np.cumsum(each)
+    return np.cumsum(each)
+
+
+def decode_range(
+    symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: int, start: int, stop: int, ends: np.ndarray | None = None
+) -> np.ndarray:
+    """Ids ``start`` to ``stop`` of a block, expanding only the symbols that hold them.
+
+    ``ends`` are the block's `symbol_ends`, if the caller has them already.
+    """
+    ends = symbol_ends(symbols, lengths, base) if ends is None else ends
     first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop)
     skipped = start - (ends[first - 1] if first else 0)
     return expand(symbols[first : last + 1], rules, base)[skipped : skipped + stop - start]
@@ -253,16 +263,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     ordered.mapInArrow(encode, ", ".join(f"{f.name} {kinds[f.type]}" for f in _BLOCK)).write.parquet(path)
 
 
+def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks of a store, with the number of ids in all partitions before theirs as ``first``."""
+    blocks = spark.read.parquet(path)
+    totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()
+    starts = np.cumsum([0, *(r["n"] for r in totals)]).tolist()
+    first = spark.createDataFrame([(r["part"], s) for r, s in zip(totals, starts)], "part int, first long")
+    return blocks.join(F.broadcast(first), "part")
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, ids) of a store: ids as little-endian unsigned 32-bit integers.
 
     ``start`` counts the ids of all documents before. Only one total per
     written partition is added up across the store.
     """
-    blocks = spark.read.parquet(path)
-    totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()
-    starts = np.cumsum([0, *(r["n"] for r in totals)]).tolist()
-    first = spark.createDataFrame([(r["part"], s) for r, s in zip(totals, starts)], "part int, first long")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,7 +294,58 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
-    return blocks.join(F.broadcast(first), "part").mapInArrow(decode, "doc_id long, start long, ids binary")
+    return _placed_blocks(spark, path).mapInArrow(decode, "doc_id long, start long, ids binary")
+
+
+def _read_pieces(blocks: DataFrame, pieces: Callable[[dict, np.ndarray], Iterable[tuple[int | None, int, int]]]) -> DataFrame:
+    """(doc_id, start, ids) of the pieces (doc_id, start, stop) that ``pieces`` names in each block.
+
+    ``pieces`` gets a block and where its documents end.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                symbols, rules = np.frombuffer(row["symbols"], "<u4"), np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
+                lengths, base = np.frombuffer(row["rule_lengths"], "<i8"), row["base"]
+                ends, at = symbol_ends(symbols, lengths, base), row["first"] + row["before"]
+                for doc, a, b in pieces(row, np.cumsum(np.frombuffer(row["doc_sizes"], "<i8"))):
+                    ids = decode_range(symbols, rules, lengths, base, a, b, ends).astype("<u4").tobytes()
+                    columns = [pa.array([doc], pa.int64()), pa.array([at + a], pa.int64()), pa.array([ids], pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
+
+    return blocks.mapInArrow(decode, "doc_id long, start long, ids binary")
+
+
+def read_some(spark: SparkSession, path: str, doc_ids: Iterable[int]) -> DataFrame:
+    """The rows of `read_tokens` for some documents, decoding nothing else."""
+    wanted = frozenset(doc_ids)
+
+    def pieces(row: dict, ends: np.ndarray) -> Iterator[tuple[int | None, int, int]]:
+        for doc, a, b in zip(row["doc_ids"], [0, *ends.tolist()], ends.tolist()):
+            if doc in wanted:
+                yield doc, a, b
+
+    held = F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(wanted))).cast("array<bigint>"))
+    return _read_pieces(_placed_blocks(spark, path).filter(held), pieces)
+
+
+def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The ids ``start`` to ``stop`` of a store, decoding nothing else.
+
+    Gives (doc_id, start, ids) as `read_tokens` does, with the first and last
+    document cut to the range. Ids are counted from 0 over the whole store.
+    """
+
+    def pieces(row: dict, ends: np.ndarray) -> Iterator[tuple[int | None, int, int]]:
+        at = row["first"] + row["before"]
+        for doc, a, b in zip(row["doc_ids"], [0, *ends.tolist()], ends.tolist()):
+            a, b = max(a, start - at), min(b, stop - at)
+            if a < b:
+                yield doc, a, b
+
+    at = F.col("first") + F.col("before")
+    return _read_pieces(_placed_blocks(spark, path).filter((at < stop) & (at + F.col("n_ids") > start)), pieces)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -116,6 +116,13 @@ def test_tokens_round_trip(spark, docs, none):
         got = found[r["doc_id"]]
         assert (got["start"], np.frombuffer(got["ids"], "<u4").tolist()) == (at, ids)
         at += len(ids)
+    some = token_store.read_some(spark, store, [305, 7, 300, 9999]).collect()
+    assert sorted(some) == sorted(found[i] for i in (7, 300, 305))
+    assert token_store.read_some(spark, store, []).count() == 0
+    whole = b"".join(r["ids"] for r in sorted(found.values(), key=lambda r: r["start"]))
+    for a, b in ((0, 1), (50, 2_000), (at - 3, at + 9), (5, 5)):
+        pieces = token_store.read_range(spark, store, a, b).orderBy("start").collect()
+        assert b"".join(r["ids"] for r in pieces) == whole[4 * a : 4 * b]
     store = new_run_dir(spark, "tokens")
     token_store.write_tokens(none, store, path)
     assert token_store.read_tokens(spark, store).count() == 0
