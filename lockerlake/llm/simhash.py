@@ -202,13 +202,27 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near-duplicates.
+    """``docs`` with only one row of each group of near-duplicates, that of the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` are all kept, as nothing tells them apart.
+    Of rows that repeat this ``doc_id``, the one with the smallest fingerprint
+    and text is kept. Rows without a ``doc_id`` are dropped if a document has
+    their fingerprint; of the others, one row per fingerprint is kept.
     """
     groups = near_duplicates(docs, shingle, max_bits)
-    kept = groups.filter("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    lone = F.col("doc_id").isNull() & F.col("component_id").isNull()
+    chosen = F.min(F.when(lone | (F.col("doc_id") == F.col("component_id")), F.col("print"))).alias("_print")
+    rows = groups.groupBy("doc_id", F.when(lone, F.col("print")).alias("_lone")).agg(F.count("*").alias("_rows"), chosen)
+    kept = stored(rows.filter("_print IS NOT NULL").select(F.col("doc_id").alias("_kept_id"), "_print", "_rows"), "kept")
+    single = docs.join(kept.filter("_rows = 1"), F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    unclear = kept.filter("_rows > 1 OR _kept_id IS NULL")
+    if unclear.isEmpty():
+        return single
+    # Only rows that their id doesn't tell apart are hashed again.
+    same_id = F.col("doc_id").eqNullSafe(F.col("_kept_id"))
+    hashed = docs.join(unclear.select("_kept_id").distinct(), same_id, "left_semi").withColumn("_own_print", fingerprint_of("text", shingle))
+    found = hashed.join(unclear, same_id & (F.col("_own_print") == F.col("_print")), "left_semi")
+    row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("_row")
+    return single.unionByName(found.groupBy("doc_id", "_own_print").agg(row).select("_row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,7 +182,7 @@ def test_rows_without_id(spark, rows):
     docs = spark.createDataFrame([(5, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[3])], "doc_id long, text string")
     groups = simhash.near_duplicates(docs).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in groups) == [(0, 0), (0, 0), (0, 5), (5, 5)]
-    assert simhash.one_of_each(docs).count() == 4
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in simhash.one_of_each(docs).collect()) == [(0, ""), (0, texts[2]), (5, texts[0])]
     cut = repeats.cut_repeats(docs).collect()
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in cut) == [(0, 0), (0, 0), (0, len(texts[1])), (5, 0)]
     store = new_run_dir(spark, "tokens")
@@ -190,6 +190,14 @@ def test_rows_without_id(spark, rows):
     assert [r["doc_id"] for r in token_store.read_tokens(spark, store).orderBy("start").collect()] == [None, None, None, 5]
 
 
+def test_one_of_each_drops_repeated_rows(spark, rows):
+    a, b = rows[1][1], "quite another text " * 9
+    docs = spark.createDataFrame([(5, a), (5, a), (6, a), (None, a), (None, b), (None, b), (7, None), (7, None)], "doc_id long, text string")
+    found = simhash.one_of_each(docs)
+    assert found.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in found.collect()) == [(0, b), (5, a), (7, "")]
+
+
 def test_selection_without_ids(spark, rows):
     from lockerlake.llm import grading, language, mixing, quality_rules, sharding
     from lockerlake.llm.common import word_count
