@@ -39,3 +39,11 @@ def uniform(*cols: str | Column, seed: int) -> Column:
 def word_count(text: str | Column) -> Column:
     """Words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+class Numbering(dict):
+    """Numbers its keys from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, key) -> int:
+        number = self[key] = len(self)
+        return number
