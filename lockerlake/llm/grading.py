@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockerlake.llm.common import read_documents, uniform
+from lockerlake.llm.common import WORD, read_documents, uniform
 from lockerlake.sources.feeds import read_table
 
 #: Rated documents used for the fit.
@@ -143,9 +143,9 @@ def fit_grades(rated: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
 def with_grades(docs: DataFrame, model: OrdinalModel, wanted: int, keep_from: float = KEEP_FROM) -> DataFrame:
     """``docs`` with ``expected_grade``, ``p_good`` = P(grade >= ``wanted``) and ``kept``.
 
-    Null and empty texts are scored by their shape alone. Repeated rows are
-    scored alike; an empty table gives an empty result. Input columns named
-    like a result column are replaced.
+    Null texts and texts without words are scored by their shape alone and
+    never kept. Repeated rows are scored alike; an empty table gives an empty
+    result. Input columns named like a result column are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -158,7 +158,7 @@ def with_grades(docs: DataFrame, model: OrdinalModel, wanted: int, keep_from: fl
     return (
         docs.withColumn("_grade", graded(F.col("text").cast("binary")))
         .withColumns({"expected_grade": F.col("_grade.expected"), "p_good": F.col("_grade.good")})
-        .withColumn("kept", F.col("p_good") >= keep_from)
+        .withColumn("kept", (F.col("p_good") >= keep_from) & F.coalesce(F.col("text").rlike(WORD), F.lit(False)))
         .drop("_grade")
     )
 

@@ -54,21 +54,21 @@ def repeated_words(words: str | Column) -> Column:
 
 
 def measures(text: str = "text") -> dict[str, Column]:
-    """Counts the rules are stated in; all are 0 for a null text. ``words`` must hold the text's words."""
+    """Counts the rules are stated in; all are 0 for a null text. ``_words`` must hold the text's words."""
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
     return {
-        "n_words": F.size("words").cast("long"),
+        "n_words": F.size("_words").cast("long"),
         "word_chars": _or_zero(F.length(text) - F.regexp_count(text, F.lit(BLANKS))),
         "n_symbols": _or_zero(F.regexp_count(text, F.lit(SYMBOLS))),
         "n_dup_lines": _or_zero(_let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))),
-        "n_repeat_words": repeated_words("words"),
+        "n_repeat_words": repeated_words("_words"),
     }
 
 
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with the measures of their ``text``; columns of the same names are replaced."""
     words = F.coalesce(F.regexp_extract_all("text", F.lit(WORD), 0), F.array().cast("array<string>"))
-    return docs.withColumn("words", words).withColumns(measures()).drop("words")
+    return docs.withColumn("_words", words).withColumns(measures()).drop("_words")
 
 
 def too_short_or_repetitive() -> Column:
@@ -89,7 +89,7 @@ RULES: dict[str, Callable[[], Column]] = {
 def by_rejection_per_cost(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names, those first that reject most documents per second on a sample."""
     share = sample_rows / max(1, docs.count())
-    sample = stored(docs.filter(uniform("doc_id", seed=7) < share).coalesce(1), "rule-sample")
+    sample = stored(docs.filter(uniform("doc_id", seed=7) < share).repartition(1), "rule-sample")
 
     def seconds(rule: Column) -> float:
         began = time.perf_counter()

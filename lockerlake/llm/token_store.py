@@ -56,7 +56,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.length = np.zeros(max(vocabulary.values()) + 1, np.int64)
         # A byte-level token has one character per byte.
@@ -65,7 +66,15 @@ class Encoder:
         self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Ids of each text as little-endian unsigned 32-bit integers.
+
+        Special tokens written out in a text become their own ids, as in a
+        plain call of the tokenizer; such texts are encoded as they stand.
+        """
+        marked = {i for i, t in enumerate(texts) if self.special.search(t)}
+        if marked:
+            others = iter(self.encode([t for i, t in enumerate(texts) if i not in marked]))
+            return [self._plain(t) if i in marked else next(others) for i, t in enumerate(texts)]
         parts = [(_BLANK_BEFORE_WORD.split(t) if _LOOSE_BLANK.search(t) else t.split(" ")) for t in texts]
         # A text's first part is the only one without a blank before it.
         heads = [own.pop(0) for own in parts]
@@ -82,6 +91,9 @@ class Encoder:
                 self.held += sum(map(len, unknown))
         return [a + b"".join(ids) for a, ids in zip(first, found)]
 
+    def _plain(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Ids of each part with a blank before it."""
         runs = [parts[i : i + PARTS_PER_RUN] for i in range(0, len(parts), PARTS_PER_RUN)]

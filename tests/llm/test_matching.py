@@ -108,6 +108,8 @@ def test_tokens_round_trip(spark, docs, none):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain, at = Tokenizer.from_file(path), 0
+    marked = [(900, "<|endoftext|>"), (901, "one <|endoftext|> two<|endoftext|>"), (902, "<|endoftext")]
+    docs = docs.unionByName(spark.createDataFrame(marked, "doc_id long, text string"), allowMissingColumns=True)
     store = new_run_dir(spark, "tokens")
     token_store.write_tokens(docs, store, path)
     found = {r["doc_id"]: r for r in token_store.read_tokens(spark, store).collect()}

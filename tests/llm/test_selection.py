@@ -83,13 +83,30 @@ def test_equal_texts_share_a_shard_beside_large_ones(spark):
     for r in rows:
         placed.setdefault(r["text"], set()).add(r["shard"])
     assert all(len(shards) == 1 for text, shards in placed.items() if text.startswith("small"))
-    assert len(placed["many copies " * 9]) == 3
+    assert len(placed["many copies " * 9]) == 2  # they outgrow one shard
     sizes = Counter()
     for r in rows:
         sizes[r["shard"]] += len(r["text"]) + 8
     assert max(sizes.values()) - min(sizes.values()) <= max(map(len, texts)) + 8
 
 
+def test_groups_up_to_a_shard_stay_together(spark, monkeypatch):
+    """Also when a shard is numbered in many pieces."""
+    monkeypatch.setattr(sharding, "PIECE_BYTES", 2_000)
+    texts = [f"text {g} " * 4 for g in range(12) for _ in range(40 + 20 * g)] + [f"single {i} " * 3 for i in range(4_000)]
+    rows = sharding.shard_by_size(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4).collect()
+    placed = {}
+    for r in rows:
+        placed.setdefault(r["text"], set()).add(r["shard"])
+    assert len(rows) == len(texts) and {len(s) for s in placed.values()} == {1}
+    sizes, slots = Counter(), {}
+    for r in rows:
+        sizes[r["shard"]] += len(r["text"]) + 8
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_quality_measures_match_plain_counting(docs, none):
     for r in quality_rules.judge(docs).collect():
         text = r["text"] or ""
@@ -102,6 +119,7 @@ def test_quality_measures_match_plain_counting(docs, none):
         assert r["base_failed"] == (len(words) < 50 or 2 * len(covered) > len(words))
         assert not (r["base_failed"] and r["kept"])
     assert quality_rules.judge(none).count() == 0
+    assert "words" in quality_rules.judge(docs.withColumn("words", F.lit(1))).columns
 
 
 def test_rule_order_never_changes_the_verdict(docs):
@@ -128,6 +146,7 @@ def test_grades_separate_held_out_texts(spark, none):
     assert (np.diff(model.thresholds) >= 0).all()
     found = grading.with_grades(rated, model, grading.GOOD).filter("doc_id between 400 and 800").collect()
     assert np.mean([r["kept"] == (r["grade"] == 2) for r in found]) > 0.97
+    assert not grading.with_grades(rated, model, grading.GOOD).filter("doc_id >= 900 and kept").count()
     untrained = grading.fit_grades(none.withColumn("grade", F.lit(None).cast("int")))
     assert grading.with_grades(rated, untrained, grading.GOOD).count() == len(rows)
 
