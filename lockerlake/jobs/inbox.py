@@ -59,7 +59,7 @@ def unified_consent_bronze(spark, data_dir) -> DataFrame:
 
 # Reference SQL (DuckDB). A line is checked with DuckDB's own JSON functions.
 
-_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
 
 
 def _lines_sql(table: str, a: str, b: str, ts: str, b_type: str) -> str:

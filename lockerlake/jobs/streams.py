@@ -114,6 +114,24 @@ def streaming_user_report(spark, data_dir) -> DataFrame:
     return report.read(spark)
 
 
+def streaming_consent_at_each_delivery(spark, data_dir) -> DataFrame:
+    """Every streamed delivery with the consent in force then, kept current from both inboxes.
+
+    Files arrive in waves, and the stream is restarted after each.
+    """
+    root = new_run_dir(spark, "streaming-consent")
+    changes = VersionedTable(f"{root}/consent_changes", stateful.CHANGE_SCHEMA)
+    found = VersionedTable(f"{root}/consent_at_each_delivery", stateful.CONSENT_THEN_SCHEMA)
+    inboxes = f"{root}/inbox/deliveries", f"{root}/inbox/consents"
+    waves = zip_longest(*[_waves(read_table(spark, data_dir, name)) for name in (DELIVERY_LINES, CONSENT_LINES)])
+    for wave in waves:
+        for lines, inbox in zip(wave, inboxes):
+            if lines is not None:
+                write_inbox_files(lines, inbox)
+        stateful.maintain_consent_at_each_delivery(spark, *inboxes, changes, found, f"{root}/checkpoint")
+    return found.read(spark).withColumnRenamed("timestamp", "delivery_timestamp")
+
+
 # Reference SQL (DuckDB).
 
 STREAM_DELIVERY_FILES_SQL = f"""
@@ -147,3 +165,13 @@ STREAMING_FIRST_DELIVERY_SQL = (
 STREAMING_LOCKER_USAGE_SQL = "WITH" + _STREAM_FEED_CTES + "SELECT user_id, parcel_locker_id, n AS count FROM counts"
 
 STREAMING_USER_REPORT_SQL = "WITH" + _STREAM_FEED_CTES + "SELECT * FROM report"
+
+STREAMING_CONSENT_AT_EACH_DELIVERY_SQL = (
+    "WITH"
+    + _STREAM_FEED_CTES
+    + """SELECT d.user_id, d.parcel_locker_id, d.timestamp AS delivery_timestamp, h.marketing_consent AS consent_then,
+       h.start_timestamp AS version_start
+FROM d LEFT JOIN hist h
+  ON h.user_id = d.user_id AND h.start_timestamp <= d.timestamp
+ AND (h.end_timestamp IS NULL OR d.timestamp < h.end_timestamp)"""
+)

@@ -29,6 +29,11 @@ def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in found if s.isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def move_dir(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs_path(spark, src)
     _, d = _fs_path(spark, dst)

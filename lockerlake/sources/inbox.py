@@ -3,9 +3,10 @@
 The fields of interest are parsed into Spark's ``VARIANT`` type, which keeps each
 value's JSON type, so the checks below tell a string from a number or a boolean
 from a quoted boolean without a Python UDF. A line is a valid
-record when it is a JSON object whose fields of interest are each absent,
-``null`` or of the expected JSON type, and whose timestamp, when given, is an
-ISO-8601 date-time with a zone (``Z`` or ``+hh:mm``/``-hh:mm``). Other keys are
+record when it is one JSON object, by the letter of the JSON standard, whose
+fields of interest are each absent, ``null`` or of the expected JSON type, and
+whose timestamp, when given, is an ISO-8601 date-time with a zone (``Z`` or
+``+hh:mm``/``-hh:mm``), with or without seconds. Other keys are
 ignored, also when they are repeated. Blank lines are skipped; every other line
 is either a record or invalid. Where a field of interest comes twice, the last
 value counts.
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: ISO-8601 date-time with optional fraction and a mandatory zone.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+#: ISO-8601 date-time with optional seconds and fraction and a mandatory zone.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
 
 _JSON_TYPE = {T.StringType(): "STRING", T.BooleanType(): "BOOLEAN"}
 
@@ -48,8 +49,10 @@ CONSENT_RECORD = RecordSpec(
 )
 
 
-#: Holds a line's text when it is not a JSON object.
-_BROKEN = "_broken"
+#: Key of an object put after each line. Spark stops reading at the end of the
+#: first value, so the line is whole only if exactly this object comes next.
+_END = "_end_of_line"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _value(v: Column, kind: T.DataType) -> tuple[Column, Column]:
@@ -59,7 +62,9 @@ def _value(v: Column, kind: T.DataType) -> tuple[Column, Column]:
     absent_or_null = jtype.isNull() | (jtype == "VOID")
     if isinstance(kind, T.TimestampType):
         text = F.try_variant_get(v, "$", "string")
-        instant = F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+        # Spark's cast wants the seconds.
+        full = F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")
+        instant = F.when(text.rlike(ISO_INSTANT), full.try_cast("timestamp"))
         ok = absent_or_null | ((jtype == "STRING") & instant.isNotNull())
         return F.when(jtype == "STRING", instant), ok
     value = F.try_variant_get(v, "$", kind.simpleString())
@@ -73,10 +78,11 @@ def parse_lines(lines: DataFrame, spec: RecordSpec, line: str = "line") -> DataF
     Keeps the input's other columns. Parsed fields are NULL on invalid lines.
     """
     nonblank = lines.filter(F.col(line).rlike(r"\S"))
-    fields = ", ".join(f"{name} variant" for name in spec.fields)
-    options = {"columnNameOfCorruptRecord": _BROKEN}
-    parsed = nonblank.withColumn("_v", F.from_json(F.col(line), f"{fields}, {_BROKEN} string", options))
-    values, checks = {}, [F.col("_v").isNotNull() & F.col("_v")[_BROKEN].isNull()]
+    fields = ", ".join(f"{name}: variant" for name in [*spec.fields, _END])
+    closed = F.concat(F.lit("["), F.col(line), F.lit(f', {{"{_END}": true}}]'))
+    parsed = nonblank.withColumn("_items", F.from_json(closed, f"array<struct<{fields}>>", _STRICT))
+    parsed = parsed.withColumn("_v", F.get("_items", F.lit(0)))
+    values, checks = {}, [(F.size("_items") == 2) & F.col("_v").isNotNull() & F.get("_items", F.lit(1))[_END].isNotNull()]
     for name, kind in spec.fields.items():
         value, ok = _value(F.col("_v")[name], kind)
         values[name] = value
@@ -86,7 +92,7 @@ def parse_lines(lines: DataFrame, spec: RecordSpec, line: str = "line") -> DataF
         valid = valid & c
     out = parsed.withColumn("is_valid", valid)
     out = out.withColumns({n: F.when(F.col("is_valid"), v).cast(spec.fields[n]) for n, v in values.items()})
-    return out.drop("_v")
+    return out.drop("_v", "_items")
 
 
 def valid_records(lines: DataFrame, spec: RecordSpec, keep: list[str] | None = None) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lockerlake.functions.columns import utc_date
+from lockerlake.operators.history import version_in_force
 from lockerlake.operators.merge import merge_upsert
 from lockerlake.operators.usage import top_items
 from lockerlake.plans import incremental
 from lockerlake.plans.report import REPORT_COLUMNS, assemble_report
-from lockerlake.plans.silver import cohort_sizes, consent_at_first, current_consent
+from lockerlake.plans.silver import cohort_sizes, consent_at_first, current_consent, withdrawal_last
+from lockerlake.sources.files import make_dir
 from lockerlake.sources.inbox import CONSENT_RECORD, DELIVERY_RECORD
 from lockerlake.streaming.inbox_stream import (
     VersionedTable,
@@ -64,6 +66,16 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("if_marketing_consent_when_reporting", T.BooleanType()),
     ]
 )
+CHANGE_SCHEMA = T.StructType(HISTORY_SCHEMA.fields[:2] + [T.StructField("timestamp", T.TimestampType())])
+CONSENT_THEN_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("parcel_locker_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("consent_then", T.BooleanType()),
+        T.StructField("version_start", T.TimestampType()),
+    ]
+)
 
 
 def counting_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -120,3 +132,56 @@ def report_from_streamed(spark: SparkSession, firsts: DataFrame, usage: DataFram
     top = top_items(usage, "user_id", "parcel_locker_id")
     report = assemble_report(firsts, top, consent_at_first(firsts, history), current_consent(history), cohort_sizes(firsts))
     return report.select(*REPORT_COLUMNS)
+
+
+def with_consent(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each delivery with the consent in force at its instant and the start of that version."""
+    changes = changes.withColumnRenamed("timestamp", "version_start")
+    found = version_in_force(
+        deliveries.select("user_id", "parcel_locker_id", "timestamp"),
+        changes.withColumn("consent_then", F.col("marketing_consent")),
+        "user_id",
+        "timestamp",
+        "version_start",
+        withdrawal_last(),
+        ["consent_then", "version_start"],
+    )
+    return found.select(*CONSENT_THEN_SCHEMA.fieldNames())
+
+
+def maintain_consent_at_each_delivery(
+    spark: SparkSession, deliveries: str, consents: str, changes: VersionedTable, found: VersionedTable, checkpoint: str
+) -> None:
+    """Drain new files of both inboxes into ``found``: every delivery with the consent in force then.
+
+    Both inboxes feed one query, so a micro-batch and its place in the
+    checkpoint cover both. ``changes`` keeps all consent changes. A delivery is
+    looked up when it arrives, and again when a change arrives that took effect
+    at or before its instant, however late that is. Other rows pass through, and
+    buckets of other users are left alone.
+    """
+    for inbox in (deliveries, consents):
+        make_dir(spark, inbox)
+    arrived = counting_deliveries(spark, deliveries).unionByName(counting_consents(spark, consents), allowMissingColumns=True)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.persist()
+        try:
+            new = batch.filter("marketing_consent IS NOT NULL").select(*CHANGE_SCHEMA.fieldNames())
+            if renewed := changes.touched(new):
+                changes.write(changes.read(session, batch_id, renewed).unionByName(new), batch_id)
+            buckets = found.touched(batch)
+            if not buckets:
+                return
+            stored = found.read(session, batch_id, buckets)
+            since = new.groupBy("user_id").agg(F.min("timestamp").alias("_since"))
+            marked = stored.join(since, "user_id", "left").withColumn("_again", F.coalesce(F.col("timestamp") >= F.col("_since"), F.lit(False)))
+            again = marked.filter("_again").unionByName(batch.filter("parcel_locker_id IS NOT NULL"), allowMissingColumns=True)
+            known = changes.read(session, batch_id + 1, buckets)
+            kept = marked.filter("NOT _again").select(*stored.columns)
+            found.write(kept.unionByName(with_consent(again, known)), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_foreach_batch(arrived, sink, checkpoint)

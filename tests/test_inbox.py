@@ -38,6 +38,22 @@ def test_odd_lines(spark):
         ('"u8"', False),
         ('{"note": 1, "user_id": "u9", "note": {"a": 1, "a": 2}}', True),
         ('{"user_id": {"id": "u10"}}', False),
+        ('{"user_id": "u11", "delivery_timestamp": "2025-02-01T10:00Z"}', True),
+        ('{"user_id": "u12"}{"user_id": "u13"}', False),
+        ('{"user_id": "u12"}, {"user_id": "u13"}', False),
+        ('{"user_id": "u12"}, "more": {"user_id": "u13"}', False),
+        ('{"user_id": "u12"} trailing', False),
+        ('{"user_id": "u12"}]', False),
+        ('{"user_id": "u12"},', False),
+        ("{'user_id': 'u12'}", False),
+        ('{user_id: "u12"}', False),
+        ('{"user_id": "u12", "n": NaN}', False),
+        ('{"user_id": "u12", "n": -Infinity}', False),
+        ('{"user_id": "u12", "n": 012}', False),
+        ('{"user_id": "u12", "n": [1, 2,]}', False),
+        ('{"user_id": "u12", "n": {"a": [1, {"b": null}], "c": 1e5}}', True),
+        ('{}', True),
+        ('7', False),
         ('\t \r', None),
         ('', None),
         ('   ', None),
