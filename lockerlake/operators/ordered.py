@@ -87,3 +87,25 @@ def carry_latest(
         .withColumn(out, F.coalesce("_in_slice", "_before"))
         .drop(_SLICE, "_in_slice", "_before")
     )
+
+
+def number_in_order(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    order: list[Column],
+    out: str,
+    slice_micros: int = SLICE_MICROS,
+) -> DataFrame:
+    """Add ``out``: the row's number, from 1, among the rows of its key in ``(ts, *order)`` order.
+
+    Rows with a NULL ``ts`` come last.
+    """
+    last = F.lit((1 << 63) - 1)
+    sliced = df.withColumn(_SLICE, F.coalesce(time_slice(ts, slice_micros), last))
+    in_slice = Window.partitionBy(key, _SLICE).orderBy(F.col(ts).asc_nulls_last(), *order)
+    sliced = sliced.withColumn("_place", F.row_number().over(in_slice))
+    sizes = sliced.groupBy(key, _SLICE).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(key, _SLICE, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return sliced.join(sizes, [key, _SLICE]).withColumn(out, F.col("_before") + F.col("_place")).drop(_SLICE, "_place", "_before")

@@ -4,6 +4,7 @@ Layout under a lake root::
 
     bronze/deliveries/ingest_date=YYYY-MM-DD/   every landed delivery row
     bronze/consents/ingest_date=YYYY-MM-DD/     every landed consent row
+    quarantine/feed=<feed>/                     landed rows that silver skips, with the reason
     work/<name>/snapshot_date=YYYY-MM-DD/       per-run key lists (changed first deliveries, users to refresh)
     silver/<table>/snapshot_date=YYYY-MM-DD/    state after the run of that day
     gold/user_report/snapshot_date=YYYY-MM-DD/
@@ -122,6 +123,7 @@ class Lake:
         self.consent_landing = consent_landing or f"{self.root}/landing/consents"
         self.bronze_deliveries = f"{self.root}/bronze/deliveries"
         self.bronze_consents = f"{self.root}/bronze/consents"
+        self.quarantine = f"{self.root}/quarantine"
 
     def table_root(self, table: str) -> str:
         return f"{self.root}/{_LAYER.get(table, 'silver')}/{table}"

@@ -140,12 +140,12 @@ def init_consent_at_first(firsts: DataFrame, history: DataFrame, run_ts) -> Data
     return stamp_change(consent_at_first(firsts, history), INIT, run_ts)
 
 
-def cohort_sizes(firsts: DataFrame) -> DataFrame:
-    """Users per first-delivery date.
+def cohort_sizes(firsts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Users per first-delivery date, or per other columns ``by``.
 
     One row per date, so the result is bounded by the calendar span, however many
     users there are.
     """
-    return firsts.groupBy("date_first_received_parcel").agg(
+    return firsts.groupBy(*(by or ["date_first_received_parcel"])).agg(
         F.count(F.lit(1)).alias("num_users_when_first_parcel")
     )
