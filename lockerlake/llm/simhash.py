@@ -213,7 +213,8 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     chosen = F.min(F.when(lone | (F.col("doc_id") == F.col("component_id")), F.col("print"))).alias("_print")
     rows = groups.groupBy("doc_id", F.when(lone, F.col("print")).alias("_lone")).agg(F.count("*").alias("_rows"), chosen)
     kept = stored(rows.filter("_print IS NOT NULL").select(F.col("doc_id").alias("_kept_id"), "_print", "_rows"), "kept")
-    single = docs.join(kept.filter("_rows = 1"), F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    # The ids kept grow with the corpus, so they are never broadcast: each text moves once, at every size.
+    single = docs.join(kept.filter("_rows = 1").hint("merge"), F.col("doc_id") == F.col("_kept_id"), "left_semi")
     unclear = kept.filter("_rows > 1 OR _kept_id IS NULL")
     if unclear.isEmpty():
         return single
