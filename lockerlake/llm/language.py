@@ -263,3 +263,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text", "lang").withColumn("held_out", is_held_out())
     model = learn_languages(docs.filter(~F.col("held_out")))
     return identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score", "lang_spans")
+
+
+def letters_of_words(text: str | Column) -> Column:
+    """The text in lower case with one blank between words and nothing in a word but its letters.
+
+    Words end at Unicode white space, so those with a letter are exactly the
+    words that the model sees; the others vanish.
+    """
+    spaced = F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}+", " ")
+    return F.regexp_replace(spaced, r"[^\p{L} ]+", "")
+
+
+def words_by_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, language, words, document_words``: each document's words by the language of their passage.
+
+    A word is a run of characters other than white space that holds a letter.
+    Documents without words give no row. ``model`` must have learned from
+    ``letters_of_words``.
+    """
+    spans = F.col("lang_spans")
+
+    def total(of: Column) -> Column:
+        return F.aggregate(of, F.lit(0).cast("long"), lambda n, span: n + span["words"])
+
+    def counted(language: Column) -> Column:
+        own = F.filter(spans, lambda span: span["lang"] == language)
+        return F.struct(language.alias("language"), total(own).alias("words"))
+
+    found = identify(docs.select("doc_id", letters_of_words("text").alias("text")), model)
+    languages = F.array_distinct(F.transform(spans, lambda span: span["lang"]))
+    return found.select("doc_id", total(spans).alias("document_words"), F.inline(F.transform(languages, counted))).select(
+        "doc_id", "language", "words", "document_words"
+    )
+
+
+def document_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document are in each language, learned from the documents' main languages."""
+    docs = read_documents(spark, data_dir)
+    return words_by_language(docs, learn_languages(docs.select("lang", letters_of_words("text").alias("text"))))

@@ -33,3 +33,20 @@ def test_stages_keep_known_documents_with_words(spark, odd_dir):
 
 def test_empty_tables_give_no_rows(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).count() == 0
+
+
+def test_report_follows_every_stage(spark, odd_dir, empty_dir):
+    rows = corpus_pipeline.mix_report(spark, odd_dir).collect()
+    given = {}
+    for r in read_table(spark, odd_dir, "documents").select("source", "text").collect():
+        documents, words = given.get(r["source"], (0, 0))
+        given[r["source"]] = documents + 1, words + len((r["text"] or "").split())
+    assert len(rows) == len(given) * len(corpus_pipeline.STAGES)
+    now = given
+    for number, (name, _) in enumerate(corpus_pipeline.STAGES, 1):
+        own = [r for r in rows if r["stage_no"] == number]
+        assert {r["stage"] for r in own} == {name}
+        assert {r["source"]: (r["documents_before"], r["words_before"]) for r in own} == now
+        now = {r["source"]: (r["documents_after"], r["words_after"]) for r in own}
+    assert 0 < sum(d for d, _ in now.values()) < sum(d for d, _ in given.values())
+    assert corpus_pipeline.mix_report(spark, empty_dir).count() == 0

@@ -176,3 +176,21 @@ def test_languages_and_spans(spark, docs, none):
     assert [s["lang"] for s in both["lang_spans"]] == ["en", "de"]
     blank = language.learn_languages(none)
     assert {r["lang_pred"] for r in language.identify(docs, blank).collect()} == {"und"}
+
+
+def test_words_by_language(spark, docs, none):
+    """A made-up mixed text, with marks, digits and odd white space that must not change the counts."""
+    model = language.learn_languages(docs.select("lang", language.letters_of_words("text").alias("text")))
+    found = language.words_by_language(docs, model).collect()
+    want = {r["doc_id"]: sum(any(c.isalpha() for c in w) for w in (r["text"] or "").split()) for r in docs.collect()}
+    totals = Counter()
+    for r in found:
+        totals[r["doc_id"]] += r["words"]
+        assert r["document_words"] == want[r["doc_id"]]
+    assert totals == {i: n for i, n in want.items() if n}
+    english, german = "of the\u00a0house, that's 12 it - was " * 9, "UND die Burg\u2003von der zeit! " * 8
+    mixed = spark.createDataFrame([(1, english + german), (2, (english + german).upper())], "doc_id int, text string")
+    counts = {(r["doc_id"], r["language"]): r["words"] for r in language.words_by_language(mixed, model).collect()}
+    assert counts[1, "en"] + counts[1, "de"] == 54 + 48 and abs(counts[1, "de"] - 48) <= 2
+    assert {k[1]: n for k, n in counts.items() if k[0] == 1} == {k[1]: n for k, n in counts.items() if k[0] == 2}
+    assert language.words_by_language(none, model).count() == 0
