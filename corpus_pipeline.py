@@ -8,6 +8,9 @@ lost executor never sends the run back to an earlier stage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +57,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir``."""
+def results(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """What each stage leaves of the documents of ``data_dir``, as stored, one after the other."""
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+        yield docs
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents of ``data_dir``."""
+    *_, shards = results(spark, data_dir)
+    return shards
+
+
+def _by_source(docs: DataFrame) -> DataFrame:
+    """Documents and words per source; words end at any Unicode white space."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"\P{IsWhite_Space}+")), F.lit(0))
+    return docs.groupBy("source").agg(F.count("*").alias("documents"), F.sum(words).alias("words"))
+
+
+def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and words per source before and after each stage, from raw documents to shards.
+
+    Every source of the documents has a row for every stage, also once nothing
+    of it is left.
+    """
+    sizes = [stored(_by_source(docs), "source-sizes") for docs in chain([read_documents(spark, data_dir)], results(spark, data_dir))]
+    report = None
+    for number, ((name, _), before, after) in enumerate(zip(STAGES, sizes, sizes[1:]), 1):
+        rows = sizes[0].select("source")
+        for side, size in (("before", before), ("after", after)):
+            own = size.select(F.col("source").alias("_source"), *[F.col(c).alias(f"{c}_{side}") for c in ("documents", "words")])
+            rows = rows.join(own, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+        counts = [F.coalesce(f"{c}_{side}", F.lit(0)).alias(f"{c}_{side}") for c in ("documents", "words") for side in ("before", "after")]
+        rows = rows.select(F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), "source", *counts)
+        report = rows if report is None else report.unionByName(rows)
+    return report
