@@ -84,8 +84,3 @@ def all_not_null(*cols: str | Column) -> Column:
     for c in cols:
         cond = cond & col_of(c).isNotNull()
     return cond
-
-
-def null_safe_false(cond: Column) -> Column:
-    """A predicate where unknown counts as false (SQL ``WHERE`` semantics)."""
-    return F.coalesce(cond, F.lit(False))

@@ -84,7 +84,7 @@ def user_data_export(spark, data_dir) -> DataFrame:
         .unionByName(records(lines[1], "consent", "stream", "marketing_consent", "consent_timestamp", landed_at))
     )
     order = [F.col(c).asc_nulls_last() for c in ("kind", "arrival", "landed_on", "value")]
-    numbered = number_in_order(everything, "user_id", "event_ts", order, "record_no", 7 * 24 * 3_600_000_000)
+    numbered = number_in_order(everything, "user_id", "event_ts", order, "record_no")
     return numbered.select("user_id", "record_no", "kind", "arrival", "event_ts", "value", "landed_on")
 
 

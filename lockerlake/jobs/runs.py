@@ -23,11 +23,10 @@ from lockerlake.jobs.params import (
     end_of_day,
 )
 from lockerlake.jobs.report import INIT_CONSENT_HISTORY_SQL, USER_REPORT_SQL, feed_ctes, report_as_of_sql
-from lockerlake.operators.merge import delete_where
 from lockerlake.plans import incremental, runs
 from lockerlake.plans.change_feed import changes_by_day
 from lockerlake.plans.runs import Lake
-from lockerlake.plans.storage import compact_partitions, new_run_dir, rewrite_in_place, work_root
+from lockerlake.plans.storage import compact_partitions, new_run_dir, work_root
 from lockerlake.sources.feeds import (
     consent_is_valid,
     delivery_is_valid,
@@ -226,9 +225,7 @@ def untouched_since_init(spark, data_dir) -> DataFrame:
 def delete_appended_consent_rows(spark, data_dir) -> DataFrame:
     """Delete the rows the daily run appended to consent at first delivery, then read back."""
     lake = prepared_daily_run(spark, data_dir)
-    path = lake.snapshot_path(runs.CONSENT_AT_FIRST, BATCH_THROUGH)
-    schema = runs.SCHEMAS[runs.CONSENT_AT_FIRST]
-    rewrite_in_place(spark, path, schema, lambda df: delete_where(df, F.col("changed_method") == "append"))
+    lake.delete(spark, runs.CONSENT_AT_FIRST, BATCH_THROUGH, F.col("changed_method") == "append")
     return lake.read(spark, runs.CONSENT_AT_FIRST, BATCH_THROUGH)
 
 

@@ -1,12 +1,12 @@
 """Per-key ordered scans that stay parallel when one key holds a large share of rows.
 
 A window partitioned by key sends every row of a key to one task. When one user
-holds a third of a feed, that task sorts a third of the data alone. The scans
-here split each key's rows into time slices (``slice_micros`` wide): the window
-runs per ``(key, slice)``, and a small per-slice summary, at most one row per
-key and slice, carries results across slice boundaries. The summary is bounded
-by the time span divided by the slice width, not by the number of rows, so a
-hot key is spread over many tasks while the cross-slice step stays small.
+holds a third of a feed, that task sorts a third of the data alone. So the scans
+here first look for such heavy keys. Where there is none, a plain window does.
+Otherwise the heavy keys' rows are split into time slices (``slice_micros``
+wide): the window runs per ``(key, slice)``, and a small per-slice summary
+carries results across slice boundaries. It has one row per ordinary key and one
+per heavy key and slice, bounded by the time span and not by the number of rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from lockerlake.functions.columns import col_of
 #: the cross-slice summary holds at most 24 rows per key and day.
 SLICE_MICROS = 3_600_000_000
 
+#: A key is heavy if it holds more rows than this and over a ``HEAVY_SHARE`` of all.
+HEAVY_ROWS = 500_000
+HEAVY_SHARE = 0.001
+
 _SLICE = "_slice"
 
 
@@ -28,6 +32,20 @@ def time_slice(ts: str | Column, slice_micros: int = SLICE_MICROS) -> Column:
     return F.floor(F.unix_micros(col_of(ts)) / F.lit(slice_micros))
 
 
+def heavy_keys(df: DataFrame, key: str) -> list:
+    """The keys whose rows are too many for one task; never more than ``1 / HEAVY_SHARE``."""
+    if df.count() <= HEAVY_ROWS:
+        return []
+    often = df.select(key).freqItems([key], HEAVY_SHARE).first()[0]
+    counts = df.filter(F.col(key).isin(often)).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return [r[0] for r in counts.filter(F.col("_rows") > HEAVY_ROWS).collect()]
+
+
+def _sliced(df: DataFrame, key: str, heavy: list, slice_: Column) -> DataFrame:
+    """``df`` with the slice of each row; all rows of an ordinary key are in one."""
+    return df.withColumn(_SLICE, F.when(F.col(key).isin(heavy), slice_).otherwise(F.lit(0)))
+
+
 def next_in_order(
     df: DataFrame,
     key: str,
@@ -40,7 +58,10 @@ def next_in_order(
 
     NULL on each key's last row. Rows with a NULL ``ts`` must be filtered out first.
     """
-    sliced = df.withColumn(_SLICE, time_slice(ts, slice_micros))
+    heavy = heavy_keys(df, key)
+    if not heavy:
+        return df.withColumn(out, F.lead(ts).over(Window.partitionBy(key).orderBy(F.col(ts), *tiebreak)))
+    sliced = _sliced(df, key, heavy, time_slice(ts, slice_micros))
     in_slice = Window.partitionBy(key, _SLICE).orderBy(F.col(ts), *tiebreak)
     sliced = sliced.withColumn("_next_in_slice", F.lead(ts).over(in_slice))
 
@@ -70,12 +91,12 @@ def carry_latest(
     ``value`` a struct whose first fields are the ordering fields, the largest
     value is the latest one, so this is an as-of lookup of the last value seen.
     """
-    sliced = df.withColumn(_SLICE, time_slice(ts, slice_micros))
-    running = (
-        Window.partitionBy(key, _SLICE)
-        .orderBy(F.col(ts), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    heavy = heavy_keys(df, key)
+    through = Window.unboundedPreceding, Window.currentRow
+    if not heavy:
+        return df.withColumn(out, F.max(value).over(Window.partitionBy(key).orderBy(F.col(ts), *order).rowsBetween(*through)))
+    sliced = _sliced(df, key, heavy, time_slice(ts, slice_micros))
+    running = Window.partitionBy(key, _SLICE).orderBy(F.col(ts), *order).rowsBetween(*through)
     sliced = sliced.withColumn("_in_slice", F.max(value).over(running))
 
     tails = sliced.groupBy(key, _SLICE).agg(F.max(value).alias("_tail"))
@@ -101,10 +122,12 @@ def number_in_order(
 
     Rows with a NULL ``ts`` come last.
     """
-    last = F.lit((1 << 63) - 1)
-    sliced = df.withColumn(_SLICE, F.coalesce(time_slice(ts, slice_micros), last))
-    in_slice = Window.partitionBy(key, _SLICE).orderBy(F.col(ts).asc_nulls_last(), *order)
-    sliced = sliced.withColumn("_place", F.row_number().over(in_slice))
+    in_order = F.col(ts).asc_nulls_last(), *order
+    heavy = heavy_keys(df, key)
+    if not heavy:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*in_order)).cast("long"))
+    sliced = _sliced(df, key, heavy, F.coalesce(time_slice(ts, slice_micros), F.lit((1 << 63) - 1)))
+    sliced = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(key, _SLICE).orderBy(*in_order)))
     sizes = sliced.groupBy(key, _SLICE).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(key, _SLICE, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))

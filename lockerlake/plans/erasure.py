@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lockerlake.functions.columns import landing_day_of_path
-from lockerlake.plans.runs import FIRST_DELIVERY, SCHEMAS, USER_REPORT, Lake
+from lockerlake.plans.runs import FIRST_DELIVERY, SCHEMAS, USER_REPORT, Lake, with_snapshot_date
 from lockerlake.plans.silver import cohort_sizes
-from lockerlake.plans.storage import new_run_dir
+from lockerlake.plans.storage import new_run_dir, replace_partitions
 from lockerlake.sources.files import list_dirs, path_exists, remove_own
 from lockerlake.sources.landing import CONSENT_FEED, DELIVERY_FEED, Feed, day_dir, landing_days, scan_landing
 
@@ -51,11 +51,7 @@ def erase_from_table(
     held, emptied = _holding(rows, users, part)
     if held:
         left = rows.filter(F.col(part).isin(held)).join(users, "user_id", "left_anti")
-        left = mend(left).select(*schema.fieldNames()).hint("rebalance", part)
-        left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
-    own = T.StructType([f for f in schema if f.name != part])
-    for value in emptied:  # a partition without rows is not part of what was written
-        spark.createDataFrame([], own).write.mode("overwrite").parquet(f"{path}/{part}={value}")
+        replace_partitions(mend(left).select(*schema.fieldNames()), path, part, emptied)
     return sorted(held)
 
 
@@ -89,10 +85,6 @@ def erase_from_landing(spark: SparkSession, feed: Feed, root: str, users: DataFr
     return sorted(held)
 
 
-def _with_day(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema, T.StructField("snapshot_date", T.DateType())])
-
-
 def erase_users(spark: SparkSession, lake: Lake, users: DataFrame) -> dict[str, list]:
     """Erase every row of ``users`` (``user_id``) from ``lake``; returns the partitions written per table.
 
@@ -116,11 +108,11 @@ def erase_users(spark: SparkSession, lake: Lake, users: DataFrame) -> dict[str,
         done[f"work/{path.rstrip('/').rsplit('/', 1)[1]}"] = erase_from_table(spark, path, stored, "snapshot_date", users)
 
     def resized(report: DataFrame) -> DataFrame:
-        firsts = spark.read.schema(_with_day(SCHEMAS[FIRST_DELIVERY])).parquet(lake.table_root(FIRST_DELIVERY))
+        firsts = spark.read.schema(with_snapshot_date(SCHEMAS[FIRST_DELIVERY])).parquet(lake.table_root(FIRST_DELIVERY))
         keys = ["snapshot_date", "date_first_received_parcel"]
         return report.drop("num_users_when_first_parcel").join(cohort_sizes(firsts, keys), keys)
 
     for table, schema in SCHEMAS.items():  # the report comes last, after the first deliveries it counts
         mend = resized if table == USER_REPORT else lambda rows: rows
-        done[table] = erase_from_table(spark, lake.table_root(table), _with_day(schema), "snapshot_date", users, mend)
+        done[table] = erase_from_table(spark, lake.table_root(table), with_snapshot_date(schema), "snapshot_date", users, mend)
     return done

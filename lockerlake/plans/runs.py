@@ -23,13 +23,15 @@ import datetime as _dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lockerlake.operators.merge import delete_where
 from lockerlake.operators.usage import top_items
 from lockerlake.plans import incremental, silver
 from lockerlake.plans.report import assemble_report
+from lockerlake.plans.storage import replace_partitions
 from lockerlake.sources.feeds import consent_is_valid, delivery_is_valid
 from lockerlake.sources.landing import (
     CONSENT_FEED,
@@ -104,6 +106,11 @@ SCHEMAS = {
 _LAYER = {USER_REPORT: "gold"}
 
 
+def with_snapshot_date(schema: T.StructType) -> T.StructType:
+    """A table's schema over all its snapshots."""
+    return T.StructType([*schema, T.StructField("snapshot_date", T.DateType())])
+
+
 class Lake:
     """Where a pipeline's landing folders and stored tables live.
 
@@ -137,6 +144,12 @@ class Lake:
     def write(self, df: DataFrame, table: str, day: _dt.date) -> None:
         df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(self.snapshot_path(table, day))
 
+    def delete(self, spark: SparkSession, table: str, day: _dt.date, condition: Column) -> None:
+        """Delete the rows of a stored snapshot for which ``condition`` is true."""
+        rows = spark.read.schema(with_snapshot_date(SCHEMAS[table])).parquet(self.table_root(table))
+        left = delete_where(rows.filter(F.col("snapshot_date") == F.lit(day)), condition)
+        replace_partitions(left, self.table_root(table), "snapshot_date", [day] if left.isEmpty() else [])
+
     def keep(self, df: DataFrame, name: str, day: _dt.date) -> DataFrame:
         """Write a run's intermediate result under ``work/`` and return it read back.
 
@@ -149,8 +162,11 @@ class Lake:
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def publish(self, spark: SparkSession, day: _dt.date) -> None:
-        """Point the catalog tables at the snapshots of ``day``, so that views over them follow the runs."""
-        if self.database is None:
+        """Point the catalog tables at the snapshots of ``day``, so that views over them follow the runs.
+
+        A rerun of an earlier day leaves them at the latest one.
+        """
+        if self.database is None or day < max(self.snapshot_days(spark), default=day):
             return
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         for table in SCHEMAS:

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lockerlake.sources.files import remove_own
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -56,21 +55,18 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def replace_partitions(rows: DataFrame, path: str, part: str, emptied: list) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` fall into.
 
-
-def rewrite_in_place(spark: SparkSession, path: str, schema: T.StructType, transform) -> None:
-    """Replace the table at ``path`` by ``transform`` of its rows.
-
-    Spark cannot overwrite a path that the same query reads, so the new rows
-    are written to a staging folder first and copied over the old ones from
-    there; the staging folder is removed afterwards.
+    ``rows`` may be read from these partitions: their old files are replaced once
+    the new ones are complete, so a write that fails leaves the table as it was.
+    ``emptied`` names the partitions that are left without a row.
     """
-    staging = f"{path.rstrip('/')}_rewrite-{uuid.uuid4().hex[:12]}"
-    transform(read_parquet(spark, path, schema)).write.parquet(staging)
-    read_parquet(spark, staging, schema).write.mode("overwrite").parquet(path)
-    remove_own(spark, staging)
+    write = rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write.partitionBy(part).parquet(path)
+    empty = rows.sparkSession.createDataFrame([], T.StructType([f for f in rows.schema if f.name != part]))
+    for value in emptied:
+        empty.write.mode("overwrite").parquet(f"{path}/{part}={value}")
 
 
 def compact_partitions(spark: SparkSession, source: str, target: str, partition: str) -> None:

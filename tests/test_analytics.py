@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lockerlake.jobs import analytics, as_coded, audit, quality, runs
+from lockerlake.jobs import analytics, as_coded, audit, quality, records, report, runs
+from lockerlake.operators import ordered
 from tests.conftest import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -101,3 +102,14 @@ def test_repeated_full_feed_report_appends_nothing(spark, odd_dir):
     size = spark.table("full_feed_twice.deliveries").count()
     assert rows_of(audit.full_feed_report(spark, odd_dir, "full_feed_twice")) == first
     assert spark.table("full_feed_twice.deliveries").count() == size
+
+
+@pytest.mark.parametrize("job,sql", [
+    (report.init_consent_history, report.INIT_CONSENT_HISTORY_SQL),
+    (analytics.consent_at_each_delivery, analytics.CONSENT_AT_EACH_DELIVERY_SQL),
+    (records.user_data_export, records.USER_DATA_EXPORT_SQL),
+])
+def test_heavy_keys_are_scanned_in_slices(spark, odd_dir, monkeypatch, job, sql):
+    """The same rows come out when many users count as heavy."""
+    monkeypatch.setattr(ordered, "HEAVY_ROWS", 2)
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
