@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lockerlake.functions.columns import landing_day_of_path
-from lockerlake.plans.runs import FIRST_DELIVERY, SCHEMAS, USER_REPORT, Lake, with_snapshot_date
+from lockerlake.plans.runs import SCHEMAS, USER_REPORT, Lake, partitions, stored_schema
 from lockerlake.plans.silver import cohort_sizes
-from lockerlake.plans.storage import new_run_dir, replace_partitions
+from lockerlake.plans.storage import new_run_dir, partition_folder, replace_partitions
 from lockerlake.sources.files import list_dirs, path_exists, remove_own
 from lockerlake.sources.landing import CONSENT_FEED, DELIVERY_FEED, Feed, day_dir, landing_days, scan_landing
 
@@ -29,29 +29,30 @@ from lockerlake.sources.landing import CONSENT_FEED, DELIVERY_FEED, Feed, day_di
 PARALLEL = 8
 
 
-def _holding(rows: DataFrame, users: DataFrame, part: str | Column) -> tuple[list, list]:
+def _holding(rows: DataFrame, users: DataFrame, part: Column) -> tuple[list, list]:
     """Values of ``part`` that hold a listed user, and those of them that hold nobody else."""
     listed = users.select("user_id", F.lit(True).alias("_listed"))
-    marked = rows.select("user_id", (F.col(part) if isinstance(part, str) else part).alias("_part")).join(listed, "user_id", "left")
+    marked = rows.select("user_id", part.alias("_part")).join(listed, "user_id", "left")
     found = marked.groupBy("_part").agg(F.count("_listed").alias("gone"), F.count(F.lit(1)).alias("all")).filter("gone > 0").collect()
     return [r["_part"] for r in found], [r["_part"] for r in found if r["gone"] == r["all"]]
 
 
 def erase_from_table(
-    spark: SparkSession, path: str, schema: T.StructType, part: str, users: DataFrame, mend=lambda rows: rows
-) -> list:
-    """Erase ``users`` (distinct ``user_id``) from the table at ``path``, partitioned by ``part``.
+    spark: SparkSession, path: str, schema: T.StructType, parts: list[str], users: DataFrame, mend=lambda rows: rows
+) -> list[str]:
+    """Erase ``users`` (distinct ``user_id``) from the table at ``path``, partitioned by ``parts``.
 
-    ``schema`` includes ``part``. ``mend`` may correct the remaining rows of the
-    partitions that are written again. Returns these partitions' values.
+    ``schema`` includes ``parts``. ``mend`` may correct the remaining rows of the
+    partitions that are written again. Returns these partitions' folders.
     """
     if not path_exists(spark, path):
         return []
     rows = spark.read.schema(schema).parquet(path)
-    held, emptied = _holding(rows, users, part)
+    folder = partition_folder(parts)
+    held, emptied = _holding(rows, users, folder)
     if held:
-        left = rows.filter(F.col(part).isin(held)).join(users, "user_id", "left_anti")
-        replace_partitions(mend(left).select(*schema.fieldNames()), path, part, emptied)
+        left = rows.filter(folder.isin(held)).join(users, "user_id", "left_anti")
+        replace_partitions(mend(left).select(*schema.fieldNames()), path, parts, emptied)
     return sorted(held)
 
 
@@ -97,22 +98,22 @@ def erase_users(spark: SparkSession, lake: Lake, users: DataFrame) -> dict[str,
     done = {
         "landing/deliveries": erase_from_landing(spark, DELIVERY_FEED, lake.delivery_landing, users),
         "landing/consents": erase_from_landing(spark, CONSENT_FEED, lake.consent_landing, users),
-        "bronze/deliveries": erase_from_table(spark, lake.bronze_deliveries, DELIVERY_FEED.bronze_schema, "ingest_date", users),
-        "bronze/consents": erase_from_table(spark, lake.bronze_consents, CONSENT_FEED.bronze_schema, "ingest_date", users),
+        "bronze/deliveries": erase_from_table(spark, lake.bronze_deliveries, DELIVERY_FEED.bronze_schema, ["ingest_date"], users),
+        "bronze/consents": erase_from_table(spark, lake.bronze_consents, CONSENT_FEED.bronze_schema, ["ingest_date"], users),
     }
     if path_exists(spark, lake.quarantine):
         stored = spark.read.parquet(lake.quarantine).schema
-        done["quarantine"] = erase_from_table(spark, lake.quarantine, stored, "feed", users)
+        done["quarantine"] = erase_from_table(spark, lake.quarantine, stored, ["feed"], users)
     for path in list_dirs(spark, f"{lake.root}/work/*"):
         stored = spark.read.parquet(path).schema
-        done[f"work/{path.rstrip('/').rsplit('/', 1)[1]}"] = erase_from_table(spark, path, stored, "snapshot_date", users)
+        done[f"work/{path.rstrip('/').rsplit('/', 1)[1]}"] = erase_from_table(spark, path, stored, ["snapshot_date"], users)
 
-    def resized(report: DataFrame) -> DataFrame:
-        firsts = spark.read.schema(with_snapshot_date(SCHEMAS[FIRST_DELIVERY])).parquet(lake.table_root(FIRST_DELIVERY))
+    def resized(rows: DataFrame) -> DataFrame:
+        """Reports with cohorts counted again: a report has one row for each user of a cohort."""
         keys = ["snapshot_date", "date_first_received_parcel"]
-        return report.drop("num_users_when_first_parcel").join(cohort_sizes(firsts, keys), keys)
+        return rows.drop("num_users_when_first_parcel").join(cohort_sizes(rows, keys), keys)
 
-    for table, schema in SCHEMAS.items():  # the report comes last, after the first deliveries it counts
+    for table in SCHEMAS:
         mend = resized if table == USER_REPORT else lambda rows: rows
-        done[table] = erase_from_table(spark, lake.table_root(table), with_snapshot_date(schema), "snapshot_date", users, mend)
+        done[table] = erase_from_table(spark, lake.table_root(table), stored_schema(table), partitions(table), users, mend)
     return done

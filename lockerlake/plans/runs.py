@@ -6,8 +6,13 @@ Layout under a lake root::
     bronze/consents/ingest_date=YYYY-MM-DD/     every landed consent row
     quarantine/feed=<feed>/                     landed rows that silver skips, with the reason
     work/<name>/snapshot_date=YYYY-MM-DD/       per-run key lists (changed first deliveries, users to refresh)
-    silver/<table>/snapshot_date=YYYY-MM-DD/    state after the run of that day
-    gold/user_report/snapshot_date=YYYY-MM-DD/
+    silver/<table>/snapshot_date=YYYY-MM-DD/bucket=N/   users whose state that day's run wrote
+    gold/user_report/snapshot_date=YYYY-MM-DD/          the whole report after the run of that day
+
+State tables are kept in buckets of ``user_id``. A run writes the buckets that
+its rows fall into, and the other users' state stays in the files of earlier
+runs. The report is whole each time, since one new user changes the cohort size
+of users in every bucket.
 
 Bronze loads replace only their own day partitions. A run through day ``b``
 reads the snapshot of the previous run day ``a`` and the bronze rows with
@@ -20,7 +25,10 @@ The report is written last.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,12 +38,14 @@ from pyspark.sql import types as T
 from lockerlake.operators.merge import delete_where
 from lockerlake.operators.usage import top_items
 from lockerlake.plans import incremental, silver
+from lockerlake.plans.buckets import BUCKETS, VersionedTable
 from lockerlake.plans.report import assemble_report
 from lockerlake.plans.storage import replace_partitions
 from lockerlake.sources.feeds import consent_is_valid, delivery_is_valid
 from lockerlake.sources.landing import (
     CONSENT_FEED,
     DELIVERY_FEED,
+    Feed,
     bronze_between,
     ingest_days,
     landing_days,
@@ -106,15 +116,37 @@ SCHEMAS = {
 _LAYER = {USER_REPORT: "gold"}
 
 
-def with_snapshot_date(schema: T.StructType) -> T.StructType:
+def partitions(table: str) -> list[str]:
+    """The columns that a table's folders are named by."""
+    return ["snapshot_date"] if table == USER_REPORT else ["snapshot_date", "bucket"]
+
+
+def stored_schema(table: str) -> T.StructType:
     """A table's schema over all its snapshots."""
-    return T.StructType([*schema, T.StructField("snapshot_date", T.DateType())])
+    kinds = {"snapshot_date": T.DateType(), "bucket": T.IntegerType()}
+    return T.StructType([*SCHEMAS[table], *[T.StructField(part, kinds[part]) for part in partitions(table)]])
+
+
+class Update(NamedTuple):
+    """One table's part of a run: the stored tables it read, as (table, day, buckets), and its duration."""
+
+    day: _dt.date
+    table: str
+    reads: list[tuple]
+    seconds: float
+
+
+def together(*steps: Callable) -> list:
+    """The results of steps that don't need each other; their Spark jobs share the executors."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
 
 
 class Lake:
     """Where a pipeline's landing folders and stored tables live.
 
     With a ``database``, its catalog tables show the snapshots of the last run.
+    ``updates`` lists what the runs of this object did, table by table.
     """
 
     def __init__(
@@ -123,9 +155,12 @@ class Lake:
         delivery_landing: str | None = None,
         consent_landing: str | None = None,
         database: str | None = None,
+        buckets: int = BUCKETS,
     ):
         self.root = root.rstrip("/")
         self.database = database
+        self.buckets = buckets
+        self.updates: list[Update] = []
         self.delivery_landing = delivery_landing or f"{self.root}/landing/deliveries"
         self.consent_landing = consent_landing or f"{self.root}/landing/consents"
         self.bronze_deliveries = f"{self.root}/bronze/deliveries"
@@ -138,17 +173,30 @@ class Lake:
     def snapshot_path(self, table: str, day: _dt.date) -> str:
         return f"{self.table_root(table)}/snapshot_date={day.isoformat()}"
 
-    def read(self, spark: SparkSession, table: str, day: _dt.date) -> DataFrame:
-        return spark.read.schema(SCHEMAS[table]).parquet(self.snapshot_path(table, day))
+    def state(self, table: str) -> VersionedTable:
+        return VersionedTable(self.table_root(table), SCHEMAS[table], buckets=self.buckets, label="snapshot_date")
+
+    def read(self, spark: SparkSession, table: str, day: _dt.date, buckets: list[int] | None = None) -> DataFrame:
+        """A table after the run of ``day``; of a state table, all buckets or the given ones."""
+        if table == USER_REPORT:
+            return spark.read.schema(SCHEMAS[table]).parquet(self.snapshot_path(table, day))
+        return self.state(table).read(spark, day + _dt.timedelta(days=1), buckets)
 
-    def write(self, df: DataFrame, table: str, day: _dt.date) -> None:
-        df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(self.snapshot_path(table, day))
+    def write(self, df: DataFrame, table: str, day: _dt.date, buckets: list[int] | None = None) -> None:
+        """Store a table after the run of ``day``; of a state table, all buckets or the given ones."""
+        if table == USER_REPORT:
+            df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(self.snapshot_path(table, day))
+        else:
+            self.state(table).write(df, day, range(self.buckets) if buckets is None else buckets)
 
     def delete(self, spark: SparkSession, table: str, day: _dt.date, condition: Column) -> None:
-        """Delete the rows of a stored snapshot for which ``condition`` is true."""
-        rows = spark.read.schema(with_snapshot_date(SCHEMAS[table])).parquet(self.table_root(table))
-        left = delete_where(rows.filter(F.col("snapshot_date") == F.lit(day)), condition)
-        replace_partitions(left, self.table_root(table), "snapshot_date", [day] if left.isEmpty() else [])
+        """Delete the rows for which ``condition`` is true from a state table as it is after the run of ``day``."""
+        state = self.state(table)
+        held = state.touched(self.read(spark, table, day).filter(condition))
+        if held:
+            left = delete_where(self.read(spark, table, day, held), condition).withColumn("bucket", state.bucket())
+            emptied = set(held) - set(state.touched(left))
+            replace_partitions(left, state.folder(day), ["bucket"], [f"bucket={b}" for b in emptied])
 
     def keep(self, df: DataFrame, name: str, day: _dt.date) -> DataFrame:
         """Write a run's intermediate result under ``work/`` and return it read back.
@@ -171,11 +219,26 @@ class Lake:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         for table in SCHEMAS:
             name, path = f"{self.database}.{table}", self.snapshot_path(table, day)
-            if spark.catalog.tableExists(name):
+            known = spark.catalog.tableExists(name)
+            if table != USER_REPORT:
+                self._publish_buckets(spark, name, table, known)
+            elif known:
                 spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                spark.catalog.refreshTable(name)
             else:
                 spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+
+    def _publish_buckets(self, spark: SparkSession, name: str, table: str, known: bool) -> None:
+        """Point each partition of a catalog table at the current folder of its bucket."""
+        folders = {f"PARTITION (bucket={b})": f"LOCATION '{path}'" for b, path in self.state(table).folders(spark).items()}
+        if known:
+            for part, location in folders.items():
+                spark.sql(f"ALTER TABLE {name} {part} SET {location}")
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[table])
+            root = self.table_root(table)
+            spark.sql(f"CREATE TABLE {name} ({columns}, bucket int) USING parquet PARTITIONED BY (bucket) LOCATION '{root}'")
+            spark.sql(f"ALTER TABLE {name} ADD {' '.join(f'{part} {location}' for part, location in folders.items())}")
 
     def snapshot_days(self, spark: SparkSession, table: str = USER_REPORT) -> list[_dt.date]:
         days = []
@@ -204,21 +267,28 @@ def ingest_range(spark: SparkSession, lake: Lake, after: _dt.date | None, throug
     def in_range(d: _dt.date) -> bool:
         return (after is None or d > after) and (through is None or d <= through)
 
-    loaded = []
-    for feed, landing, bronze in [
-        (DELIVERY_FEED, lake.delivery_landing, lake.bronze_deliveries),
-        (CONSENT_FEED, lake.consent_landing, lake.bronze_consents),
-    ]:
+    def load(feed: Feed, landing: str, bronze: str) -> list[_dt.date]:
+        started = time.perf_counter()
         days = [d for d in landing_days(spark, landing) if in_range(d)] if path_exists(spark, landing) else []
-        loaded += ingest_days(spark, feed, landing, bronze, days, run_ts)
-    return sorted(set(loaded))
+        loaded = ingest_days(spark, feed, landing, bronze, days, run_ts)
+        if through is not None:
+            lake.updates.append(Update(through, feed.name, [(feed.name, d, None) for d in loaded], time.perf_counter() - started))
+        return loaded
+
+    loaded = together(
+        lambda: load(DELIVERY_FEED, lake.delivery_landing, lake.bronze_deliveries),
+        lambda: load(CONSENT_FEED, lake.consent_landing, lake.bronze_consents),
+    )
+    return sorted({day for days in loaded for day in days})
 
 
 def build_silver_and_report(spark: SparkSession, lake: Lake, deliveries: DataFrame, consents: DataFrame, day, run_ts) -> None:
     """Write every init table for snapshot ``day`` from valid rows, the report last."""
-    lake.write(silver.init_first_delivery(deliveries, run_ts), FIRST_DELIVERY, day)
-    lake.write(silver.init_locker_usage(deliveries, run_ts), LOCKER_USAGE, day)
-    lake.write(silver.consent_history(consents), CONSENT_HISTORY, day)
+    together(
+        lambda: lake.write(silver.init_first_delivery(deliveries, run_ts), FIRST_DELIVERY, day),
+        lambda: lake.write(silver.init_locker_usage(deliveries, run_ts), LOCKER_USAGE, day),
+        lambda: lake.write(silver.consent_history(consents), CONSENT_HISTORY, day),
+    )
     firsts = lake.read(spark, FIRST_DELIVERY, day)
     history = lake.read(spark, CONSENT_HISTORY, day)
     lake.write(silver.init_consent_at_first(firsts, history, run_ts), CONSENT_AT_FIRST, day)
@@ -255,34 +325,66 @@ def apply_daily(spark: SparkSession, lake: Lake, after: _dt.date, through: _dt.d
     consent_batch = _valid_consents(bronze_between(lake.consents(spark), after, through))
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     consent_batch.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def update(table: str, build: Callable[..., DataFrame], reads: list[tuple], buckets: list[int] | None = None) -> None:
+        """Store what ``build`` makes of the stored tables ``reads``."""
+        started = time.perf_counter()
+        lake.write(build(*[lake.read(spark, *read) for read in reads]), table, through, buckets)
+        lake.updates.append(Update(through, table, reads, time.perf_counter() - started))
+
+    def changed_firsts() -> DataFrame:
+        state = lake.read(spark, FIRST_DELIVERY, after, delivered)
+        return lake.keep(incremental.first_delivery_changes(state, batch), "first_delivery_changes", through)
+
+    def to_refresh() -> DataFrame:
+        firsts = lake.read(spark, FIRST_DELIVERY, through)
+        return lake.keep(incremental.users_to_refresh(firsts, changes, batch, consent_batch), "users_to_refresh", through)
+
     try:
-        state_first = lake.read(spark, FIRST_DELIVERY, after)
-        lake.write(incremental.daily_first_delivery(state_first, batch, run_ts), FIRST_DELIVERY, through)
-        lake.write(
-            incremental.daily_locker_usage(lake.read(spark, LOCKER_USAGE, after), batch, run_ts), LOCKER_USAGE, through
+        touched = lake.state(FIRST_DELIVERY).touched
+        delivered, consented = together(lambda: touched(batch), lambda: touched(consent_batch))
+        either = sorted({*delivered, *consented})
+        changes, *_ = together(
+            changed_firsts,
+            lambda: update(
+                FIRST_DELIVERY,
+                lambda state: incremental.daily_first_delivery(state, batch, run_ts),
+                [(FIRST_DELIVERY, after, delivered)],
+                delivered,
+            ),
+            lambda: update(
+                LOCKER_USAGE,
+                lambda state: incremental.daily_locker_usage(state, batch, run_ts),
+                [(LOCKER_USAGE, after, delivered)],
+                delivered,
+            ),
+            lambda: update(
+                CONSENT_HISTORY,
+                lambda state: incremental.daily_consent_history(state, consent_batch),
+                [(CONSENT_HISTORY, after, consented)],
+                consented,
+            ),
         )
-        lake.write(
-            incremental.daily_consent_history(lake.read(spark, CONSENT_HISTORY, after), consent_batch),
-            CONSENT_HISTORY,
-            through,
-        )
-        firsts = lake.read(spark, FIRST_DELIVERY, through)
-        history = lake.read(spark, CONSENT_HISTORY, through)
-        changes = lake.keep(incremental.first_delivery_changes(state_first, batch), "first_delivery_changes", through)
-        at_first = incremental.daily_consent_at_first(
-            lake.read(spark, CONSENT_AT_FIRST, after), firsts, history, changes, consent_batch, run_ts
+        refresh, _ = together(
+            to_refresh,
+            lambda: update(
+                CONSENT_AT_FIRST,
+                lambda state, firsts, history: incremental.daily_consent_at_first(
+                    state, firsts, history, changes, consent_batch, run_ts
+                ),
+                [(CONSENT_AT_FIRST, after, either), (FIRST_DELIVERY, through, either), (CONSENT_HISTORY, through, either)],
+                either,
+            ),
         )
-        lake.write(at_first, CONSENT_AT_FIRST, through)
-        refresh = lake.keep(incremental.users_to_refresh(firsts, changes, batch, consent_batch), "users_to_refresh", through)
-        report = incremental.daily_user_report(
-            lake.read(spark, USER_REPORT, after),
-            firsts,
-            lake.read(spark, LOCKER_USAGE, through),
-            lake.read(spark, CONSENT_AT_FIRST, through),
-            history,
-            refresh,
+        update(
+            USER_REPORT,
+            lambda *stored: incremental.daily_user_report(*stored, refresh),
+            [
+                (USER_REPORT, after),
+                (FIRST_DELIVERY, through),
+                *[(table, through, either) for table in (LOCKER_USAGE, CONSENT_AT_FIRST, CONSENT_HISTORY)],
+            ],
         )
-        lake.write(report, USER_REPORT, through)
         lake.publish(spark, through)
     finally:
         batch.unpersist()

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -55,18 +55,23 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, part: str, emptied: list) -> None:
+def partition_folder(parts: list[str]) -> Column:
+    """The folder of a row's partition below its table, as in ``day=2025-01-31/bucket=3``."""
+    return F.concat_ws("/", *[F.concat(F.lit(f"{part}="), F.col(part).cast("string")) for part in parts])
+
+
+def replace_partitions(rows: DataFrame, path: str, parts: list[str], emptied: list[str]) -> None:
     """Replace the partitions of the table at ``path`` that ``rows`` fall into.
 
     ``rows`` may be read from these partitions: their old files are replaced once
     the new ones are complete, so a write that fails leaves the table as it was.
-    ``emptied`` names the partitions that are left without a row.
+    ``emptied`` names the folders of partitions that are left without a row.
     """
-    write = rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    write.partitionBy(part).parquet(path)
-    empty = rows.sparkSession.createDataFrame([], T.StructType([f for f in rows.schema if f.name != part]))
-    for value in emptied:
-        empty.write.mode("overwrite").parquet(f"{path}/{part}={value}")
+    write = rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write.partitionBy(*parts).parquet(path)
+    empty = rows.sparkSession.createDataFrame([], T.StructType([f for f in rows.schema if f.name not in parts]))
+    for folder in emptied:
+        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def compact_partitions(spark: SparkSession, source: str, target: str, partition: str) -> None:

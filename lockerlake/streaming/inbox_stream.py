@@ -20,26 +20,22 @@ Three kinds of sink are used:
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lockerlake.functions.columns import source_file, utc_date, year_month
-from lockerlake.sources.files import list_dirs, path_exists
+from lockerlake.plans.buckets import VersionedTable
+from lockerlake.sources.files import path_exists
 from lockerlake.sources.inbox import RecordSpec, parse_lines
 
 #: Files taken per micro-batch; more files wait for the next one.
 FILES_PER_TRIGGER = 64
-#: Key buckets of a streamed table. A table for many more users takes more, so that a bucket stays small.
-BUCKETS = 16
 #: Files are taken however old they are; by default Spark skips those a week older than the newest.
 MAX_FILE_AGE = "36500d"
 
-_VERSION = re.compile(r"version=(\d+)/bucket=(\d+)/?$")
-
 
 def write_inbox_files(lines: DataFrame, inbox: str) -> None:
     """Write each ``file_name``'s lines, in ``line_no`` order, as one text file under ``inbox``.
@@ -124,50 +120,6 @@ def read_bronze_stream_table(spark: SparkSession, table: str, spec: RecordSpec)
     return spark.read.schema(schema).parquet(table)
 
 
-class VersionedTable:
-    """A table in buckets of a key, each with versions of its own: ``<root>/version=<n>/bucket=<b>``.
-
-    A bucket's largest version is current. Writing some buckets leaves the files
-    of the others alone, so a small batch costs a small part of the table. The
-    number of buckets is fixed for a table's life.
-    """
-
-    def __init__(self, root: str, schema: T.StructType, key: str = "user_id", buckets: int = BUCKETS):
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.buckets = buckets
-
-    def bucket(self) -> Column:
-        """The bucket of a row."""
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-
-    def touched(self, rows: DataFrame) -> list[int]:
-        """The buckets that ``rows`` fall into."""
-        return [r[0] for r in rows.select(self.bucket()).distinct().collect()]
-
-    def folders(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
-        """The current folder of each bucket, or its last one before version ``before``."""
-        current: dict[int, tuple[int, str]] = {}
-        for path in list_dirs(spark, f"{self.root}/version=*/bucket=*"):
-            version, bucket = map(int, _VERSION.search(path).groups())
-            if before is None or version < before:
-                current[bucket] = max(current.get(bucket, (-1, "")), (version, path))
-        return {bucket: path for bucket, (_, path) in current.items()}
-
-    def read(self, spark: SparkSession, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        """The table as it is, or as it was before version ``before``; all buckets or the given ones."""
-        paths = [p for b, p in self.folders(spark, before).items() if buckets is None or b in buckets]
-        if not paths:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Store ``df`` as version ``version`` of the buckets that its rows fall into."""
-        rows = df.select(*self.schema.fieldNames(), self.bucket().alias("bucket")).hint("rebalance", "bucket")
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/version={version}")
-
-
 def versioned_sink(table: VersionedTable, step: Callable[[DataFrame, DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing ``step(previous version, batch)`` as version ``batch_id``.
 
