@@ -25,6 +25,7 @@ from lockerlake.jobs.params import (
 from lockerlake.jobs.report import INIT_CONSENT_HISTORY_SQL, USER_REPORT_SQL, feed_ctes, report_as_of_sql
 from lockerlake.plans import incremental, runs
 from lockerlake.plans.change_feed import changes_by_day
+from lockerlake.plans.costs import run_costs
 from lockerlake.plans.runs import Lake
 from lockerlake.plans.storage import compact_partitions, new_run_dir, work_root
 from lockerlake.sources.feeds import (
@@ -262,14 +263,26 @@ def updated_or_new_rows_as_coded(spark, data_dir, after=BATCH_AFTER, through=BAT
 # Replays.
 
 
-def daily_fold_report(spark, data_dir, start=FOLD_START) -> DataFrame:
-    """Init through ``start``, then one daily run per later landing day; the final report."""
+def replayed(spark, data_dir, start=FOLD_START) -> tuple[Lake, _dt.date]:
+    """A lake after an init through ``start`` and one daily run per later landing day, with the last day."""
     lake = landed_lake(spark, data_dir, "fold")
     previous = runs.run_init(spark, lake, start, end_of_day(start))
     for day in [d for d in _all_landing_days(spark, lake) if d > start]:
         runs.run_daily(spark, lake, previous, day, end_of_day(day))
         previous = day
-    return lake.read(spark, runs.USER_REPORT, previous)
+    return lake, previous
+
+
+def daily_fold_report(spark, data_dir, start=FOLD_START) -> DataFrame:
+    """The report at the end of a replay of the whole feed, day by day."""
+    lake, last = replayed(spark, data_dir, start)
+    return lake.read(spark, runs.USER_REPORT, last)
+
+
+def daily_run_cost_profile(spark, data_dir, start=FOLD_START) -> DataFrame:
+    """Rows read, rows written and seconds of every daily run of a replay, per stored table."""
+    lake, _ = replayed(spark, data_dir, start)
+    return run_costs(spark, lake, start)
 
 
 def report_change_feed(spark, data_dir) -> DataFrame:

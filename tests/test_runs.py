@@ -126,14 +126,62 @@ def test_change_feed_matches_reference_sql(spark, small_dir):
     assert_same_rows(runs.report_change_feed(spark, small_dir), small_dir, runs.REPORT_CHANGE_FEED_SQL)
 
 
-def test_day_by_day_runs_end_at_the_full_report(spark, small_dir, tmp_path):
+@pytest.fixture(scope="module")
+def replayed_week(spark, small_dir, tmp_path_factory):
     """A week of daily runs after the init, on the rows landed by then."""
-    through = FOLD_START + dt.timedelta(days=7)
+    through, folder = FOLD_START + dt.timedelta(days=7), tmp_path_factory.mktemp("week")
     for name in ("parcel_deliveries", "consent_events"):
         rows = read_table(spark, small_dir, name).filter(F.col("landing_date") <= F.lit(through))
-        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
-    got = runs.daily_fold_report(spark, str(tmp_path))
-    assert rows_of(got) == rows_of(report.init_user_report(spark, small_dir, through))
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return runs.replayed(spark, str(folder))
+
+
+def test_day_by_day_runs_end_at_the_full_report(spark, small_dir, replayed_week, monkeypatch):
+    monkeypatch.setattr(runs, "replayed", lambda *_: replayed_week)
+    got = runs.daily_fold_report(spark, small_dir)
+    assert rows_of(got) == rows_of(report.init_user_report(spark, small_dir, replayed_week[1]))
+
+
+def test_cost_profile_has_every_table_of_every_run(spark, small_dir, replayed_week, monkeypatch):
+    monkeypatch.setattr(runs, "replayed", lambda *_: replayed_week)
+    lake, last = replayed_week
+    costs = {(r.run_date, r.table_name): r for r in runs.daily_run_cost_profile(spark, small_dir).collect()}
+    days = [FOLD_START + dt.timedelta(days=n) for n in range(1, (last - FOLD_START).days + 1)]
+    tables = ["deliveries", "consents", *runs.runs.SCHEMAS]
+    assert sorted(costs) == sorted((day, table) for day in days for table in tables)
+    for (day, table), cost in costs.items():
+        if table in runs.runs.SCHEMAS:
+            assert cost.state_rows == lake.read(spark, table, day).count()
+        else:
+            feed = lake.deliveries(spark) if table == "deliveries" else lake.consents(spark)
+            assert cost.state_rows == feed.filter(F.col("ingest_date") <= F.lit(day)).count()
+            assert cost.rows_written == feed.filter(F.col("ingest_date") == F.lit(day)).count()
+        assert 0 <= cost.rows_written <= cost.state_rows and cost.seconds > 0
+
+
+def test_a_run_leaves_the_buckets_it_does_not_touch_alone(spark):
+    """One user's parcel and consent write one bucket of each state table again."""
+    from lockerlake.plans import runs as plan
+    from lockerlake.plans.storage import new_run_dir
+    from lockerlake.sources.landing import CONSENT_FEED, DELIVERY_FEED, land_batches
+
+    lake, first, second = plan.Lake(new_run_dir(spark, "buckets")), dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    # Made-up users and lockers.
+    landed = [(f"u{n}", "l1", dt.datetime(2025, 1, 1, 8), first) for n in range(100)] + [("u7", "l2", dt.datetime(2025, 1, 2, 8), second)]
+    deliveries = spark.createDataFrame(landed, "user_id string, parcel_locker_id string, timestamp timestamp, landing_date date")
+    consents = deliveries.withColumn("marketing_consent", F.lit(True))
+    land_batches(deliveries, lake.delivery_landing, DELIVERY_FEED.columns)
+    land_batches(consents, lake.consent_landing, CONSENT_FEED.columns)
+    plan.run_init(spark, lake, first, end_of_day(first))
+    states = [table for table in plan.SCHEMAS if table != plan.USER_REPORT]
+    before = {table: lake.state(table).folders(spark) for table in states}
+    plan.run_daily(spark, lake, first, second, end_of_day(second))
+    for table in states:
+        after = lake.state(table).folders(spark)
+        changed = {bucket for bucket in after if after[bucket] != before[table][bucket]}
+        assert changed == set(lake.state(table).touched(deliveries.filter("user_id = 'u7'")))
+    valid = plan._valid_deliveries(lake.deliveries(spark)), plan._valid_consents(lake.consents(spark))
+    assert rows_of(lake.read(spark, plan.USER_REPORT, second)) == rows_of(report.build_report(*valid))
 
 
 def test_stored_view_follows_the_next_run(spark, small_dir):
