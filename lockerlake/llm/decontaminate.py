@@ -11,7 +11,7 @@ scanned block by block, so its size never decides whether the job fits.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+import uuid
 from itertools import repeat
 
 import numpy as np
@@ -27,6 +27,8 @@ WINDOW = 10
 BLOCK_BYTES = 16 << 20
 #: Digits, ASCII letters (lower-cased before) and everything beyond ASCII.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: An odd 64-bit multiplier that spreads the bits of a hash.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _FOUND = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
@@ -37,30 +39,74 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class WindowSet:
-    """Word windows of benchmark items, by length, with the items that hold each."""
+    """Word windows of benchmark items as sorted 64-bit hashes, with the place of each in the items' words.
+
+    A window costs 16 bytes beside its item's words, which are kept as numbers.
+    """
 
     def __init__(self, items: list[tuple[str | None, bytes | None]], window: int):
         self.ids: dict[bytes, int] = {}
-        self.windows: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            words = [self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(text)]
-            n = min(window, len(words))
-            for i in range(len(words) - n + 1 if n else 0):
-                self.windows[n][tuple(words[i : i + n])].add(item)
-        self.windows = {n: dict(found) for n, found in self.windows.items()}
+        self.items = [item for item, _ in items]
+        texts = [np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(text)], np.int32) for _, text in items]
+        self.words = np.concatenate([np.empty(0, np.int32), *texts])
+        sizes = np.array([len(words) for words in texts], np.int64)
+        self.ends = np.cumsum(sizes)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        lengths = np.minimum(sizes, window)
+        for n in np.unique(lengths[lengths > 0]).tolist():
+            own = lengths == n
+            at = np.concatenate([np.arange(end - size, end - n + 1) for end, size in zip(self.ends[own], sizes[own])])
+            hashes = window_hashes(self.words, at, n)
+            order = np.argsort(hashes)
+            self.windows[n] = hashes[order], at[order]
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
         """Word ranges (start, end) covered by windows, merged, and the items found."""
-        known = np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
+        known = np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
         so_far = np.concatenate(([0], np.cumsum(known > 0)))
         hits, items = [], set()
-        for n, found in self.windows.items():
-            for i in np.flatnonzero(so_far[n:] - so_far[:-n] == n).tolist():
-                if owners := found.get(tuple(known[i : i + n].tolist())):
-                    hits.append((i, i + n))
-                    items |= owners
+        for n, (hashes, at) in self.windows.items():
+            starts = np.flatnonzero(so_far[n:] - so_far[:-n] == n)
+            looked_up = window_hashes(known, starts, n)
+            first, last = (np.searchsorted(hashes, looked_up, side) for side in ("left", "right"))
+            owners: dict[bytes, set] = {}
+            for i in np.flatnonzero(last > first).tolist():
+                own = known[starts[i] : starts[i] + n]
+                if (key := own.tobytes()) not in owners:
+                    owners[key] = self.holding(own, at[first[i] : last[i]])
+                if owners[key]:
+                    hits.append((int(starts[i]), int(starts[i]) + n))
+            items = items.union(*owners.values())
         return merged(hits), items
 
+    def holding(self, words: np.ndarray, at: np.ndarray) -> set:
+        """The items that hold ``words`` at one of the places ``at``, compared word for word."""
+        same = np.ones(len(at), bool)
+        for k, word in enumerate(words):
+            same &= self.words[at + k] == word
+        return {self.items[i] for i in np.unique(np.searchsorted(self.ends, at[same], "right")).tolist()}
+
+
+def window_hashes(words: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the ``n`` numbered words from each of the places ``at``."""
+    found = np.zeros(len(at), np.uint64)
+    for k in range(n):
+        found = (found ^ words[at + k].astype(np.uint64)) * _FACTOR
+        found ^= found >> np.uint64(32)
+    return found
+
+
+#: The window set that this Python worker built last, by name; it serves all tasks that the worker runs.
+_BUILT: dict[str, WindowSet] = {}
+
+
+def worker_windows(name: str, items, window: int) -> WindowSet:
+    """The set called ``name``, built from the broadcast ``items`` once per worker."""
+    if name not in _BUILT:
+        _BUILT.clear()
+        _BUILT[name] = WindowSet(items.value, window)
+    return _BUILT[name]
+
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted ranges with touching and overlapping ones joined."""
@@ -99,16 +145,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
 
 
 def _scan(docs: DataFrame, items, window: int) -> DataFrame:
-    built: list[WindowSet] = []
+    name = uuid.uuid4().hex
 
     @F.pandas_udf(_FOUND)
     def scan(texts: pd.Series) -> pd.DataFrame:
-        if not built:
-            built.append(WindowSet(items.value, window))
-        rows = []
+        windows, rows = worker_windows(name, items, window), []
         for text in texts:
             words = words_of(text)
-            spans, found = built[0].scan(words) if words else ([], set())
+            spans, found = windows.scan(words) if words else ([], set())
             rows.append((len(words), [{"start": a, "end": b} for a, b in spans], sorted(x for x in found if x is not None)))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
