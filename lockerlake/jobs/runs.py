@@ -49,6 +49,10 @@ from lockerlake.sources.landing import (
 )
 
 
+#: Deliveries per key bucket of the state tables.
+ROWS_PER_BUCKET = 1_000_000
+
+
 def _land(spark: SparkSession, data_dir: str, lake: Lake, deliveries: bool = True, consents: bool = True) -> None:
     if deliveries:
         land_batches(read_deliveries(spark, data_dir), lake.delivery_landing, DELIVERY_FEED.columns)
@@ -57,8 +61,13 @@ def _land(spark: SparkSession, data_dir: str, lake: Lake, deliveries: bool = Tru
 
 
 def landed_lake(spark: SparkSession, data_dir: str, name: str) -> Lake:
-    """A new lake whose landing folders hold both feed tables, one directory per landing day."""
-    lake = Lake(new_run_dir(spark, name))
+    """A new lake whose landing folders hold both feed tables, one directory per landing day.
+
+    Its state tables get a bucket for every ``ROWS_PER_BUCKET`` deliveries, so
+    that small tables are not cut into tiny files.
+    """
+    buckets = 1 + read_deliveries(spark, data_dir).count() // ROWS_PER_BUCKET
+    lake = Lake(new_run_dir(spark, name), buckets=buckets)
     _land(spark, data_dir, lake)
     return lake
 

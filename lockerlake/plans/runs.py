@@ -146,6 +146,7 @@ class Lake:
     """Where a pipeline's landing folders and stored tables live.
 
     With a ``database``, its catalog tables show the snapshots of the last run.
+    ``buckets`` is fixed for a lake's life: give the same number each time.
     ``updates`` lists what the runs of this object did, table by table.
     """
 
