@@ -25,10 +25,13 @@ from lockerlake.sources.feeds import read_table
 WINDOW = 10
 #: Bytes of benchmark text sent to the executors at a time.
 BLOCK_BYTES = 16 << 20
+#: Words of documents looked up at a time, or one document's if it has more.
+SCAN_WORDS = 1 << 18
 #: Digits, ASCII letters (lower-cased before) and everything beyond ASCII.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: An odd 64-bit multiplier that spreads the bits of a hash.
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_GAP = np.zeros(1, np.int32)
 
 _FOUND = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
 
@@ -60,24 +63,36 @@ class WindowSet:
             order = np.argsort(hashes)
             self.windows[n] = hashes[order], at[order]
 
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
-        """Word ranges (start, end) covered by windows, merged, and the items found."""
-        known = np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
+    def numbered(self, text: bytes | None) -> np.ndarray:
+        """The numbers of a text's words; 0 for words that no item has."""
+        words = words_of(text)
+        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
+
+    def scan(self, texts: list[np.ndarray]) -> list[tuple[int, list[tuple[int, int]], set]]:
+        """Per numbered text its words, the word ranges (start, end) covered by windows, merged, and the items found."""
+        # The 0 after each text keeps windows from crossing into the next one.
+        known = np.concatenate([part for text in texts for part in (text, _GAP)]) if texts else _GAP
+        first_word = np.cumsum([0, *[len(text) + 1 for text in texts]])
         so_far = np.concatenate(([0], np.cumsum(known > 0)))
-        hits, items = [], set()
+        hits, items = [[] for _ in texts], [set() for _ in texts]
         for n, (hashes, at) in self.windows.items():
             starts = np.flatnonzero(so_far[n:] - so_far[:-n] == n)
             looked_up = window_hashes(known, starts, n)
-            first, last = (np.searchsorted(hashes, looked_up, side) for side in ("left", "right"))
+            first = np.searchsorted(hashes, looked_up)
+            found = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == looked_up)
+            starts, first = starts[found], first[found]
+            last = np.searchsorted(hashes, looked_up[found], "right")
+            text_of = np.searchsorted(first_word, starts, "right") - 1
             owners: dict[bytes, set] = {}
-            for i in np.flatnonzero(last > first).tolist():
-                own = known[starts[i] : starts[i] + n]
+            for start, low, high, text in zip(starts.tolist(), first.tolist(), last.tolist(), text_of.tolist()):
+                own = known[start : start + n]
                 if (key := own.tobytes()) not in owners:
-                    owners[key] = self.holding(own, at[first[i] : last[i]])
+                    owners[key] = self.holding(own, at[low:high])
                 if owners[key]:
-                    hits.append((int(starts[i]), int(starts[i]) + n))
-            items = items.union(*owners.values())
-        return merged(hits), items
+                    begin = start - int(first_word[text])
+                    hits[text].append((begin, begin + n))
+                    items[text] |= owners[key]
+        return [(len(text), merged(spans), own) for text, spans, own in zip(texts, hits, items)]
 
     def holding(self, words: np.ndarray, at: np.ndarray) -> set:
         """The items that hold ``words`` at one of the places ``at``, compared word for word."""
@@ -149,11 +164,15 @@ def _scan(docs: DataFrame, items, window: int) -> DataFrame:
 
     @F.pandas_udf(_FOUND)
     def scan(texts: pd.Series) -> pd.DataFrame:
-        windows, rows = worker_windows(name, items, window), []
+        windows, found, waiting, size = worker_windows(name, items, window), [], [], 0
         for text in texts:
-            words = words_of(text)
-            spans, found = windows.scan(words) if words else ([], set())
-            rows.append((len(words), [{"start": a, "end": b} for a, b in spans], sorted(x for x in found if x is not None)))
+            waiting.append(windows.numbered(text))
+            size += len(waiting[-1])
+            if size > SCAN_WORDS:
+                found += windows.scan(waiting)
+                waiting, size = [], 0
+        found += windows.scan(waiting)
+        rows = [(n, [{"start": a, "end": b} for a, b in spans], sorted(x for x in own if x is not None)) for n, spans, own in found]
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     found = docs.withColumn("_found", scan(F.col("text").cast("binary")))
