@@ -295,12 +295,9 @@ def daily_run_cost_profile(spark, data_dir, start=FOLD_START) -> DataFrame:
 
 
 def report_change_feed(spark, data_dir) -> DataFrame:
-    """Per landing day after the earliest, the report rows that day added or changed."""
-    feeds = read_deliveries(spark, data_dir), read_consents(spark, data_dir)
-    earliest = feeds[0].select("landing_date").union(feeds[1].select("landing_date")).agg(F.min("landing_date")).first()[0]
-    deliveries, consents = (df.withColumn("day", F.col("landing_date")) for df in feeds)
-    changes = changes_by_day(deliveries.filter(delivery_is_valid()), consents.filter(consent_is_valid()))
-    return changes.filter(F.col("snapshot_date") > F.lit(earliest))
+    """Per landing day, the report rows that day added or changed; the report starts out empty."""
+    deliveries, consents = (read(spark, data_dir).withColumn("day", F.col("landing_date")) for read in (read_deliveries, read_consents))
+    return changes_by_day(deliveries.filter(delivery_is_valid()), consents.filter(consent_is_valid()))
 
 
 def backfill_rerun(spark, data_dir, grown_day=BATCH_AFTER + _dt.timedelta(days=3), through=BATCH_THROUGH) -> DataFrame:
@@ -483,10 +480,10 @@ REPORT_CHANGE_FEED_SQL = (
        CASE WHEN p.user_id IS NULL THEN 'append' ELSE 'update' END AS change_kind
 FROM report r JOIN ordered o ON o.snap = r.snap
 LEFT JOIN report p ON p.snap = o.prev AND p.user_id = r.user_id
-WHERE o.prev IS NOT NULL AND (p.user_id IS NULL
+WHERE p.user_id IS NULL
    OR (r.id_parcel_locker_first_used, r.date_first_received_parcel, r.most_frequent_pl, r.second_most_frequent_pl,
        r.if_marketing_consent_when_first_parcel, r.num_users_when_first_parcel, r.if_marketing_consent_when_reporting)
       IS DISTINCT FROM
       (p.id_parcel_locker_first_used, p.date_first_received_parcel, p.most_frequent_pl, p.second_most_frequent_pl,
-       p.if_marketing_consent_when_first_parcel, p.num_users_when_first_parcel, p.if_marketing_consent_when_reporting))"""
+       p.if_marketing_consent_when_first_parcel, p.num_users_when_first_parcel, p.if_marketing_consent_when_reporting)"""
 )

@@ -12,40 +12,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockerlake.functions.columns import utc_date
-from lockerlake.operators.usage import top_items
 from lockerlake.plans.report import REPORT_COLUMNS
 
 _COHORT, _SIZE = "date_first_received_parcel", "num_users_when_first_parcel"
 _OWN = [c for c in REPORT_COLUMNS if c not in ("user_id", _SIZE)]
 
 
+def _deliveries_by_day(deliveries: DataFrame) -> DataFrame:
+    """What each landing day's deliveries bring a user: ``first``, ``top`` and ``second``.
+
+    ``top`` and ``second`` are (minus count, locker), so the smaller one leads.
+    A locker's count only grows, so the smallest entry so far is the leader. An
+    entry of another locker either fails to pass the leader or pushes it down:
+    the larger of the two is beaten, and the smallest beaten entry so far is
+    the runner-up. So no day looks at earlier rows again.
+    """
+    used = deliveries.groupBy("user_id", "day", "parcel_locker_id").agg(
+        F.count("*").alias("n"), F.min("timestamp").alias("timestamp")
+    )
+    count = F.sum("n").over(Window.partitionBy("user_id", "parcel_locker_id").orderBy("day"))
+    before = Window.partitionBy("user_id").orderBy("day", "parcel_locker_id").rowsBetween(Window.unboundedPreceding, -1)
+    used = used.repartition("user_id").withColumn("entry", F.struct((-count).alias("n"), "parcel_locker_id"))
+    used = used.withColumn("leader", F.min("entry").over(before))
+    beaten = F.when(F.col("leader.parcel_locker_id") != F.col("parcel_locker_id"), F.greatest("leader", "entry"))
+    return used.groupBy("user_id", "day").agg(
+        F.min(F.struct("timestamp", "parcel_locker_id")).alias("first"), F.min("entry").alias("top"), F.min(beaten).alias("second")
+    )
+
+
 def _state_by_day(deliveries: DataFrame, consents: DataFrame) -> DataFrame:
     """Each user's own report columns after every landing day that brought rows of theirs."""
     keys = ["user_id", "day"]
     change = F.struct("timestamp", (~F.col("marketing_consent")).alias("withdrawn"), "marketing_consent")
-    first = deliveries.groupBy(*keys).agg(F.min(F.struct("timestamp", "parcel_locker_id")).alias("first"))
     last = consents.groupBy(*keys).agg(F.max(change).alias("now"))
     so_far = Window.partitionBy("user_id").orderBy("day")
-    days = first.join(last, keys, "full_outer").select(
-        *keys, F.min("first").over(so_far).alias("first"), F.max("now").over(so_far).alias("now")
-    )
+    landed = _deliveries_by_day(deliveries).unionByName(last, allowMissingColumns=True).repartition("user_id")
+    days = landed.groupBy(*keys).agg(*[F.min(c).alias(c) for c in ("first", "top", "second")], F.max("now").alias("now"))
+    days = days.select(*keys, *[F.min(c).over(so_far).alias(c) for c in ("first", "top", "second")], F.max("now").over(so_far).alias("now"))
     days = days.filter("first is not null")
 
-    landed = consents.select("user_id", F.col("day").alias("landed"), change.alias("change"))
-    known = (F.col("landed") <= F.col("day")) & (F.col("change.timestamp") <= F.col("first.timestamp"))
-    at_first = days.join(landed, "user_id").filter(known).groupBy(*keys).agg(F.max("change").alias("at_first"))
-
-    daily = deliveries.groupBy("user_id", F.col("day").alias("landed"), "parcel_locker_id").agg(F.count("*").alias("n"))
-    used = days.select(*keys).join(daily, "user_id").filter("landed <= day")
-    counts = used.groupBy(*keys, "parcel_locker_id").agg(F.sum("n").alias("count"))
-    top = top_items(counts, keys, "parcel_locker_id")
+    # A first delivery stands for a span of days. It moves only when an earlier one lands, so users have few spans.
+    spans = days.groupBy("user_id", "first").agg(F.min("day").alias("since"), F.max("day").alias("until"))
+    changes = consents.select("user_id", F.col("day").alias("landed"), change.alias("change"))
+    known = (F.col("landed") <= F.col("until")) & (F.col("change.timestamp") <= F.col("first.timestamp"))
+    new = spans.join(changes, "user_id").filter(known).groupBy("user_id", F.greatest("landed", "since").alias("day"))
+    in_span = Window.partitionBy("user_id", "first").orderBy("day")
+    days = days.join(new.agg(F.max("change").alias("new")), keys, "left").withColumn("at_first", F.max("new").over(in_span))
 
-    return days.join(at_first, keys, "left").join(top, keys).select(
+    return days.select(
         *keys,
         F.col("first.parcel_locker_id").alias("id_parcel_locker_first_used"),
         utc_date("first.timestamp").alias(_COHORT),
-        "most_frequent_pl",
-        "second_most_frequent_pl",
+        F.col("top.parcel_locker_id").alias("most_frequent_pl"),
+        F.col("second.parcel_locker_id").alias("second_most_frequent_pl"),
         F.coalesce("at_first.marketing_consent", F.lit(False)).alias("if_marketing_consent_when_first_parcel"),
         F.coalesce("now.marketing_consent", F.lit(False)).alias("if_marketing_consent_when_reporting"),
     )

@@ -122,8 +122,32 @@ def test_month_table_partitions_share_year_month(spark, small_dir):
     assert all(re.fullmatch(r"\d{6}", r.year_month) for r in df.select("year_month").distinct().collect() if r.year_month)
 
 
-def test_change_feed_matches_reference_sql(spark, small_dir):
-    assert_same_rows(runs.report_change_feed(spark, small_dir), small_dir, runs.REPORT_CHANGE_FEED_SQL)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_change_feed_matches_reference_sql(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(runs.report_change_feed(spark, data_dir), data_dir, runs.REPORT_CHANGE_FEED_SQL)
+
+
+def test_change_feed_follows_late_rows_and_overtaking_lockers(spark):
+    """Made-up feeds of one user, whose first delivery moves twice while two lockers take turns in the lead."""
+    from lockerlake.plans.change_feed import changes_by_day
+
+    rows = [(1, "B", 20), (2, "A", 21), (3, "A", 22), (4, "B", 10), (4, "B", 23), (5, "C", 5), (6, "A", 24), (6, "A", 25), (7, "C", 26)]
+    consents = [(1, True, 15), (2, False, 8), (3, True, 4), (5, False, 19)]
+    instant = "timestamp'2025-01-01' + make_interval(0, 0, 0, at) AS timestamp"
+    day = "date_add(date'2025-02-01', landed) AS day"
+    deliveries = spark.createDataFrame(rows, "landed int, parcel_locker_id string, at int").selectExpr("'u' AS user_id", "parcel_locker_id", instant, day)
+    changes = spark.createDataFrame(consents, "landed int, marketing_consent boolean, at int").selectExpr("'u' AS user_id", "marketing_consent", instant, day)
+    got = {r.snapshot_date.day - 1: r for r in changes_by_day(deliveries, changes).collect()}
+    state = {d: (r.id_parcel_locker_first_used, r.most_frequent_pl, r.second_most_frequent_pl, r.if_marketing_consent_when_first_parcel) for d, r in got.items()}
+    assert state == {
+        1: ("B", "B", None, True),
+        2: ("B", "A", "B", True),
+        4: ("B", "B", "A", False),
+        5: ("C", "B", "A", True),
+        6: ("C", "A", "B", True),
+    }
+    assert [got[d].change_kind for d in sorted(got)] == ["append"] + ["update"] * 4
 
 
 @pytest.fixture(scope="module")
