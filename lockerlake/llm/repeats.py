@@ -10,7 +10,9 @@ name equal anchors. Consecutive windows with one anchor form a stretch.
    bytes. A stretch that an earlier document has too is repeated as a whole.
 2. Where an anchor occurs in different stretches, which is at the ends of
    shared passages, the stretches' bytes are brought together. Their windows
-   are sorted by prefix hash, and equal hashes are verified byte by byte.
+   are sorted by prefix hash, and equal hashes are verified byte by byte. An
+   anchor with very many stretches, as at the edge of a very common line, would
+   fill one task. Its windows are spread by their own hashes instead.
 
 Documents are dealt to groups of a few megabytes. Each group sends every
 distinct string once, with its smallest document id, so a passage that a third
@@ -34,6 +36,8 @@ ANCHOR = 20
 #: Bytes of text per group of documents, and at most per pass over a group.
 GROUP_BYTES = 8 << 20
 CHUNK = 1 << 20
+#: Different stretches with one anchor from which on their windows travel one by one.
+HOT_STRETCHES = 20_000
 #: Stands for a missing document id, and comes after all others.
 NO_ID = (1 << 63) - 1
 
@@ -130,12 +134,12 @@ class Group:
         self.ids = np.array([r[0] for r in rows], np.int64)
         self.texts = [r[1] or b"" for r in rows]
         self.number = table["group"][0].as_py() if table.num_rows else 0
-        found, offset, powers = [], 0, Powers()
-        for first, texts in self.chunks():
+        self.groups = groups
+        found, powers = [], Powers()
+        for first, offset, texts in self.chunks():
             chunk = Chunk(texts, powers)
             anchor, hashed, start, windows = chunk.stretches()
             found.append((anchor, hashed, start + offset, windows, self.ids[first + chunk.doc[start]]))
-            offset += len(chunk.at)
         self.anchor, self.hash, self.start, self.windows, self.docs = map(np.concatenate, zip(*found))
         # Documents ascend, so a stable sort puts each stretch's smallest document first.
         order = np.argsort(self.hash, kind="stable")
@@ -144,16 +148,30 @@ class Group:
         self.key = np.empty(len(order), np.int64)
         self.key[order] = np.cumsum(new) - 1
         self.first = order[new]
-        self.route = ((self.anchor >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+        self.route = self.route_of(self.anchor)
 
-    def chunks(self) -> Iterator[tuple[int, list[bytes]]]:
-        first, size = 0, 0
+    def route_of(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> np.uint64(32)) % np.uint64(self.groups)).astype(np.int64)
+
+    def chunks(self) -> Iterator[tuple[int, int, list[bytes]]]:
+        """(first text, where it starts in the group, texts) of about ``CHUNK`` bytes.
+
+        A longer text comes in pieces that share no window. A stretch cut by
+        that has the anchor of its whole copies, so their windows are compared.
+        """
+        first = start = size = 0
         for i, text in enumerate(self.texts):
             if size and size + len(text) > CHUNK:
-                yield first, self.texts[first:i]
-                first, size = i, 0
-            size += len(text)
-        yield first, self.texts[first:]
+                yield first, start, self.texts[first:i]
+                first, start, size = i, start + size, 0
+            if len(text) > CHUNK:
+                for at in range(0, len(text) - LENGTH + 1, CHUNK):
+                    yield i, start + at, [text[at : at + CHUNK + LENGTH - 1]]
+                first, start = i + 1, start + len(text)
+            else:
+                size += len(text)
+        if first < len(self.texts):
+            yield first, start, self.texts[first:]
 
     def by_route(self, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Stretches by the route they are compared on, in the order that answers come back."""
@@ -165,37 +183,50 @@ class Group:
     def send_stretches(self) -> Iterator[dict]:
         for route, own in self.by_route(self.first):
             anchors = self.anchor[own].astype(np.uint32).tobytes()
-            yield self.message(route, own) | {"anchors": anchors, "hashes": self.hash[own].tobytes()}
-
-    def send_windows(self, mixed: np.ndarray) -> Iterator[dict]:
+            yield self.message(route, self.docs[own]) | {"anchors": anchors, "hashes": self.hash[own].tobytes()}
+
+    def asked(self, data: np.ndarray, mixed: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(route, start, windows, document) of the runs of windows to compare, in the order that answers come back."""
+        whole, single = np.flatnonzero(mixed & ~hot), np.flatnonzero(mixed & hot)
+        alone = spread(self.start[single], self.windows[single])
+        runs = (
+            np.concatenate((self.route[whole], self.route_of(window_hashes(data, alone)))),
+            np.concatenate((self.start[whole], alone)),
+            np.concatenate((self.windows[whole], np.ones(len(alone), np.int64))),
+            np.concatenate((self.docs[whole], np.repeat(self.docs[single], self.windows[single]))),
+        )
+        order = np.argsort(runs[0], kind="stable")
+        return tuple(x[order] for x in runs)
+
+    def send_windows(self, mixed: np.ndarray, hot: np.ndarray) -> Iterator[dict]:
         data = np.frombuffer(b"".join(self.texts), np.uint8)
-        for route, own in self.by_route(np.flatnonzero(mixed)):
-            text = data[spread(self.start[own], self.windows[own] + LENGTH - 1)].tobytes()
-            yield self.message(route, own) | {"windows": packed(self.windows[own]), "text": text}
+        route, start, windows, docs = self.asked(data, mixed, hot)
+        cuts = [*np.flatnonzero(np.diff(route, prepend=-1)).tolist(), len(route)]
+        for a, b in zip(cuts, cuts[1:]):
+            text = data[spread(start[a:b], windows[a:b] + LENGTH - 1)].tobytes()
+            yield self.message(int(route[a]), docs[a:b]) | {"windows": packed(windows[a:b]), "text": text}
 
-    def message(self, route: int, own: np.ndarray) -> dict:
-        return {"route": route, "group": self.number, "docs": packed(self.docs[own])}
+    def message(self, route: int, docs: np.ndarray) -> dict:
+        return {"route": route, "group": self.number, "docs": packed(docs)}
 
-    def judged(self, replies: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """Stretches that an earlier document has, and those whose windows must be compared."""
+    def judged(self, replies: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretches that an earlier document has, those whose windows must be compared, and those with a hot anchor."""
         said = np.zeros(len(self.first), np.uint8)
         order = [self.key[own] for _, own in self.by_route(self.first)]
         if order:
             said[np.concatenate(order)] = joined(replies)
         said = said[self.key]
         repeated = (said & EARLIER > 0) | (self.docs > self.docs[self.first][self.key])
-        return repeated, (said & MIXED > 0) & ~repeated
+        return repeated, (said & MIXED > 0) & ~repeated, said & HOT > 0
 
-    def cut(self, repeated: np.ndarray, mixed: np.ndarray, replies: list[dict], text: bool) -> Iterator[dict]:
+    def cut(self, repeated: np.ndarray, mixed: np.ndarray, hot: np.ndarray, replies: list[dict], text: bool) -> Iterator[dict]:
         data = np.frombuffer(b"".join(self.texts), np.uint8)
         begin, end = self.start[repeated], (self.start + self.windows + LENGTH - 1)[repeated]
-        asked = [own for _, own in self.by_route(np.flatnonzero(mixed))]
-        if asked:
-            own = np.concatenate(asked)
-            hit = spread(self.start[own], self.windows[own])[joined(replies) > 0]
+        _, start, windows, _ = self.asked(data, mixed, hot)
+        if len(start):
+            hit = spread(start, windows)[joined(replies) > 0]
             begin, end = np.concatenate((begin, hit)), np.concatenate((end, hit + LENGTH))
-        step = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
-        removed = np.cumsum(step[:-1]) > 0
+        removed = covered(begin, end, len(data))
         last = 0
         for doc, own in zip(self.ids.tolist(), self.texts):
             first, last = last, last + len(own)
@@ -211,12 +242,33 @@ class Group:
             }
 
 
+def covered(begin: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in any of the ranges."""
+    order = np.argsort(begin)
+    begin, end = begin[order], np.maximum.accumulate(end[order])
+    # Ranges that touch are joined, so that one byte per place is enough.
+    new = np.flatnonzero(np.concatenate(([True], begin[1:] > end[:-1]))) if len(begin) else begin
+    step = np.zeros(size + 1, np.int8)
+    step[begin[new]] = 1
+    step[end[np.append(new[1:], len(end)) - 1] if len(end) else end] = -1
+    return np.cumsum(step[:-1], dtype=np.int8).view(bool)
+
+
+def window_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the window at each of the given places."""
+    powers, out = Powers().to(LENGTH).up, [np.empty(0, np.uint64)]
+    for i in range(0, len(at), 1 << 16):
+        windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[i : i + (1 << 16)]]
+        out.append(_mixed(windows.astype(np.uint64) @ powers))
+    return np.concatenate(out)
+
+
 def joined(replies: list[dict]) -> np.ndarray:
     return np.frombuffer(b"".join(r["answer"] for r in sorted(replies, key=lambda r: r["route"])), np.uint8)
 
 
-#: Answers: an earlier document has the string; its anchor also occurs in other stretches.
-EARLIER, MIXED = 1, 2
+#: Answers: an earlier document has the string; its anchor also occurs in other stretches, or in very many.
+EARLIER, MIXED, HOT = 1, 2, 4
 
 
 def _replies(rows: list[dict], sizes: list[int], answer: np.ndarray) -> pa.Table:
@@ -225,7 +277,7 @@ def _replies(rows: list[dict], sizes: list[int], answer: np.ndarray) -> pa.Table
     return pa.Table.from_pylist(replies, schema=_REPLY)
 
 
-def compare_stretches(table: pa.Table) -> pa.Table:
+def compare_stretches(table: pa.Table, hot_stretches: int = HOT_STRETCHES) -> pa.Table:
     """Compare whole stretches that all groups sent to one route, by hash and anchor."""
     rows = table.to_pylist()
     docs = np.concatenate([unpacked(r["docs"]) for r in rows])
@@ -233,10 +285,11 @@ def compare_stretches(table: pa.Table) -> pa.Table:
     smallest, owner = smallest_by(hashes, docs)
     # The anchor is a second, independent hash: a stretch only counts as found where both agree.
     earlier = (docs > smallest) & (anchors == anchors[owner])
-    _, of, kinds = np.unique(anchors[np.unique(owner)], return_inverse=True, return_counts=True)
-    mixed = np.zeros(len(docs), bool)
-    mixed[np.unique(owner)] = kinds[of] > 1
-    return _replies(rows, [len(r["docs"]) // 8 for r in rows], earlier * EARLIER + mixed[owner] * MIXED)
+    distinct = np.unique(owner)
+    _, of, kinds = np.unique(anchors[distinct], return_inverse=True, return_counts=True)
+    others = np.zeros(len(docs), np.int64)
+    others[distinct] = (kinds[of] > 1) * MIXED + (kinds[of] > hot_stretches) * HOT
+    return _replies(rows, [len(r["docs"]) // 8 for r in rows], earlier * EARLIER + others[owner])
 
 
 def compare_windows(table: pa.Table) -> pa.Table:
@@ -269,7 +322,7 @@ _RESULT = pa.schema(
 )
 
 
-def cut_repeats(docs: DataFrame, text: bool = True) -> DataFrame:
+def cut_repeats(docs: DataFrame, text: bool = True, hot_stretches: int = HOT_STRETCHES) -> DataFrame:
     """What is left of each text once passages of earlier documents are cut.
 
     Gives per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_bytes``,
@@ -293,18 +346,17 @@ def cut_repeats(docs: DataFrame, text: bool = True) -> DataFrame:
 
     def send_windows(table: pa.Table, replies: pa.Table) -> pa.Table:
         group = Group(table, groups)
-        return pa.Table.from_pylist(list(group.send_windows(group.judged(replies.to_pylist())[1])), schema=_WINDOWS)
+        return pa.Table.from_pylist(list(group.send_windows(*group.judged(replies.to_pylist())[1:])), schema=_WINDOWS)
 
     def finish(table: pa.Table, replies: pa.Table) -> pa.Table:
         group, said = Group(table, groups), replies.to_pylist()
-        repeated, mixed = group.judged([r for r in said if r["step"] == 1])
-        rows = group.cut(repeated, mixed, [r for r in said if r["step"] == 2], text)
+        rows = group.cut(*group.judged([r for r in said if r["step"] == 1]), [r for r in said if r["step"] == 2], text)
         return pa.Table.from_pylist(list(rows), schema=_RESULT)
 
     message, reply = "route long, group long, {} binary, {} binary, {} binary", "group long, route long, answer binary"
     by_group = dealt.groupBy("group")
     stretches = by_group.applyInArrow(send_stretches, message.format(*_BINARY[0]))
-    first = stretches.groupBy("route").applyInArrow(compare_stretches, reply)
+    first = stretches.groupBy("route").applyInArrow(lambda table: compare_stretches(table, hot_stretches), reply)
     windows = by_group.cogroup(first.groupBy("group")).applyInArrow(send_windows, message.format(*_BINARY[1]))
     second = windows.groupBy("route").applyInArrow(compare_windows, reply)
     replies = first.withColumn("step", F.lit(1)).unionByName(second.withColumn("step", F.lit(2)))

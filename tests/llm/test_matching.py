@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -88,9 +89,10 @@ def test_large_benchmarks_are_scanned_in_blocks(spark, docs, rows, monkeypatch):
     assert {r["doc_id"]: (sorted(r["items"]), r["n"]) for r in split} == whole
 
 
-def test_repeated_passages_match_plain_search(docs, none, monkeypatch):
+@pytest.mark.parametrize("hot", [repeats.HOT_STRETCHES, 1])
+def test_repeated_passages_match_plain_search(docs, none, monkeypatch, hot):
     monkeypatch.setattr(repeats, "GROUP_BYTES", 9000)
-    found = {r["doc_id"]: r for r in repeats.cut_repeats(docs).collect()}
+    found = {r["doc_id"]: r for r in repeats.cut_repeats(docs, hot_stretches=hot).collect()}
     seen = set()
     for doc, text in docs.select("doc_id", "text").orderBy("doc_id").collect():
         data = (text or "").encode()
@@ -103,6 +105,16 @@ def test_repeated_passages_match_plain_search(docs, none, monkeypatch):
     assert repeats.cut_repeats(none).count() == 0
 
 
+def test_repeats_in_very_long_texts(spark):
+    """A passage of 3 MB is found at another offset of a later text. The letters are made up at random."""
+    letters = np.random.default_rng(3).integers(97, 123, 3_500_000, dtype=np.uint8).tobytes().decode()
+    later = "x" * 70 + "!" + letters[200_001:3_200_001] + "!" + "short end"
+    docs = spark.createDataFrame([(1, letters), (2, later), (3, "x" * 60)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in repeats.cut_repeats(docs).collect()}
+    assert [found[i]["n_removed"] for i in (1, 2, 3)] == [0, 3_000_000, 60]
+    assert bytes(found[2]["kept"]).decode() == "x" * 70 + "!!short end"
+
+
 def test_tokens_round_trip(spark, docs, none):
     from tokenizers import Tokenizer
 
