@@ -76,8 +76,11 @@ class Words:
         data = self.data[spread(begin, size)]
         return pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
-    def shared_runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(minimiser, first word, windows) of each run of windows that share a minimiser."""
+    def shared_runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(minimiser, first word, windows, places) of each run of windows that share a minimiser.
+
+        In a text that repeats itself at short distance, a run holds its minimiser at several places.
+        """
         text, powers, found = self.text_of(), Powers(), []
         # Only a text that is alone here can have more than a piece's words, so every text is always cut alike.
         step = PIECE if len(self.first) == 2 else max(1, len(self))
@@ -102,13 +105,16 @@ class Words:
             first = np.flatnonzero(new)
             windows = np.diff(np.append(first, n))[inside[first]]
             first = first[inside[first]]
-            found.append((least[first].view(np.int64), first + at, windows))
+            reach = windows + wanted - 1
+            same = runs[spread(first, reach)] == np.repeat(least[first], reach)
+            places = np.add.reduceat(same, np.cumsum(reach) - reach, dtype=np.int64) if len(first) else first
+            found.append((least[first].view(np.int64), first + at, windows, places))
         none = np.empty(0, np.int64)
-        return tuple(map(np.concatenate, zip(*found))) if found else (none, none, none)
+        return tuple(map(np.concatenate, zip(*found))) if found else (none, none, none, none)
 
     def travelling(self, repeated: np.ndarray, hot: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(bucket, first word, windows) of the runs with a minimiser in ``repeated``, those in ``hot`` window by window."""
-        key, first, windows = self.shared_runs(length)
+        key, first, windows, _ = self.shared_runs(length)
         single, whole = np.isin(key, hot), np.isin(key, repeated)
         alone = spread(first[single], windows[single])
         words = np.concatenate((first[whole], alone))
@@ -134,11 +140,10 @@ def _texts(frames: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, W
 def _minimisers(frames: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """(minimiser, doc, places) of each text."""
     for rows, words in _texts(frames):
-        key, first, windows = words.shared_runs(length)
+        key, first, _, times = words.shared_runs(length)
         text = np.searchsorted(words.first, first, "right") - 1
         order = np.lexsort((key, text))
-        # One place of a minimiser is in so many windows at most; a longer run holds it more than once.
-        key, text, times = key[order], text[order], -(-windows[order] // (length - RUN + 1))
+        key, text, times = key[order], text[order], times[order]
         new = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])))) if len(key) else first
         docs = rows.column("doc").to_numpy()[text[new]]
         places = np.add.reduceat(times, new).astype(np.int32) if len(new) else new.astype(np.int32)

@@ -65,3 +65,11 @@ def test_rows_that_share_an_id(spark, none):
         (0, 0, 0), (0, 50, 50), (7, 50, 0), (7, 50, 0), (7, 50, 0), (9, 100, 100)
     ]
     assert word_repeats.cut_repeated_words(none).count() == 0
+
+
+def test_texts_that_repeat_themselves_at_short_distance(spark):
+    """A text that only just repeats itself has few windows, all around one run of words."""
+    texts = [(n * 20 + period, " ".join(f"{n}-{i % period}" for i in range(n))) for n in (20, 21, 25, 36) for period in range(1, 18)]
+    found = word_repeats.cut_repeated_words(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], bytes(r["kept"]).decode()) for r in found}
+    assert got == plainly(texts, 20)
