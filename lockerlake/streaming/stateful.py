@@ -9,11 +9,12 @@ each drain, so it follows both streams.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lockerlake.functions.columns import utc_date
 from lockerlake.operators.history import version_in_force
 from lockerlake.operators.merge import merge_upsert
 from lockerlake.operators.usage import top_items
@@ -96,19 +97,8 @@ def counting_consents(spark: SparkSession, inbox: str) -> DataFrame:
 
 def maintain_first_delivery(spark: SparkSession, inbox: str, table: VersionedTable, checkpoint: str) -> None:
     """Drain new inbox files into the per-user first-delivery table."""
-    first = F.min(F.struct(F.col("timestamp").alias("t"), F.col("parcel_locker_id").alias("l")))
-    changed = (
-        counting_deliveries(spark, inbox)
-        .groupBy("user_id")
-        .agg(first.alias("_first"))
-        .select(
-            "user_id",
-            F.col("_first.l").alias("id_parcel_locker_first_used"),
-            utc_date("_first.t").alias("date_first_received_parcel"),
-            F.col("_first.t").alias("timestamp_first_received_parcel"),
-        )
-    )
-    run_foreach_batch(changed, versioned_sink(table, lambda prev, rows: merge_upsert(prev, rows, ["user_id"])), checkpoint, "update")
+    step = partial(incremental.daily_first_delivery, run_ts=None)
+    run_foreach_batch(counting_deliveries(spark, inbox), versioned_sink(table, step), checkpoint)
 
 
 def maintain_locker_usage(spark: SparkSession, inbox: str, table: VersionedTable, checkpoint: str) -> None:
