@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lockerlake.operators.history import version_in_force
-from lockerlake.operators.merge import merge_upsert
 from lockerlake.operators.usage import top_items
 from lockerlake.plans import incremental
 from lockerlake.plans.report import REPORT_COLUMNS, assemble_report
@@ -103,11 +102,8 @@ def maintain_first_delivery(spark: SparkSession, inbox: str, table: VersionedTab
 
 def maintain_locker_usage(spark: SparkSession, inbox: str, table: VersionedTable, checkpoint: str) -> None:
     """Drain new inbox files into the per-user, per-locker count table."""
-    changed = counting_deliveries(spark, inbox).groupBy("user_id", "parcel_locker_id").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    keys = ["user_id", "parcel_locker_id"]
-    run_foreach_batch(changed, versioned_sink(table, lambda prev, rows: merge_upsert(prev, rows, keys)), checkpoint, "update")
+    step = partial(incremental.daily_locker_usage, run_ts=None)
+    run_foreach_batch(counting_deliveries(spark, inbox), versioned_sink(table, step), checkpoint)
 
 
 def maintain_consent_history(spark: SparkSession, inbox: str, table: VersionedTable, checkpoint: str) -> None:
