@@ -6,16 +6,14 @@ text lines. Each line is parsed with the fixed nullable schema of its feed
 query keeps a checkpoint, so a restart takes only files it has not taken yet,
 and ``availableNow`` drains what is there and stops, which suits a daily job.
 
-Three kinds of sink are used:
+Two kinds of sink are used:
 
 - the Parquet file sink, append-only and exactly-once through its commit log,
   for bronze records and quarantined lines;
 - a versioned table written from ``foreachBatch``: each micro-batch writes a new
   version of the key buckets it touches, named by its batch id, from their
   previous version, so a replayed batch rewrites the same files and the result
-  stays exactly-once;
-- streaming aggregations in update mode, whose state lives in the checkpoint's
-  state store, merged into a versioned table.
+  stays exactly-once.
 """
 
 from __future__ import annotations
@@ -31,8 +29,9 @@ from lockerlake.plans.buckets import VersionedTable
 from lockerlake.sources.files import path_exists
 from lockerlake.sources.inbox import RecordSpec, parse_lines
 
-#: Files taken per micro-batch; more files wait for the next one.
-FILES_PER_TRIGGER = 64
+#: Bytes of files taken per micro-batch; more files wait for the next one. Each
+#: micro-batch writes the tables' buckets again, so many small files go together.
+BYTES_PER_TRIGGER = 2 << 30
 #: Files are taken however old they are; by default Spark skips those a week older than the newest.
 MAX_FILE_AGE = "36500d"
 
@@ -58,8 +57,9 @@ def inbox_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """A stream of every line of every file under ``inbox``, with the file's path."""
     stream = (
         spark.readStream.format("text")
+        .schema("value string")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
         .option("maxFileAge", MAX_FILE_AGE)
         .load(inbox)
     )
@@ -140,11 +140,10 @@ def versioned_sink(table: VersionedTable, step: Callable[[DataFrame, DataFrame],
     return sink
 
 
-def run_foreach_batch(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
+def run_foreach_batch(stream: DataFrame, sink, checkpoint: str) -> None:
     """Drain the available input through ``sink`` and stop."""
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
+        stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -64,3 +64,15 @@ def test_a_batch_leaves_other_buckets_alone(spark, tmp_path):
     assert len(before) == 16 and [b for b in before if before[b] != after[b]] == buckets
     assert sum(r["count"] for r in table.read(spark).collect()) == 201
     assert rows_of(table.read(spark, before=1)) == rows_of(spark.createDataFrame([(f"u{i}", "LKA00001", 1) for i in range(200)], stateful.USAGE_SCHEMA))
+
+
+def test_many_small_files_are_taken_together(spark, tmp_path):
+    """Every micro-batch writes the table's buckets again, so a drain of small made-up files is one batch."""
+    record = '{"user_id": "u%d", "parcel_locker_id": "LKA00001", "delivery_timestamp": "2025-02-01T10:00:00Z"}'
+    table, inbox = VersionedTable(f"{tmp_path}/usage", stateful.USAGE_SCHEMA), f"{tmp_path}/inbox"
+    for wave in range(2):
+        lines = [(f"{wave}-{i}.json", 0, record % (i % 7)) for i in range(70)]
+        write_inbox_files(spark.createDataFrame(lines, "file_name string, line_no int, line string"), inbox)
+        stateful.maintain_locker_usage(spark, inbox, table, f"{tmp_path}/checkpoint")
+    assert len(list((tmp_path / "usage").glob("version=*"))) == 2
+    assert rows_of(table.read(spark)) == [(f"u{i}", "LKA00001", 20) for i in range(7)]
