@@ -32,6 +32,8 @@ from lockerlake.sources.inbox import RecordSpec, parse_lines
 #: Bytes of files taken per micro-batch; more files wait for the next one. Each
 #: micro-batch writes the tables' buckets again, so many small files go together.
 BYTES_PER_TRIGGER = 2 << 30
+#: Groups of an inbox's file folders. Spark lists more than 32 folders in parallel.
+FILE_GROUPS = 64
 #: Files are taken however old they are; by default Spark skips those a week older than the newest.
 MAX_FILE_AGE = "36500d"
 
@@ -40,15 +42,17 @@ def write_inbox_files(lines: DataFrame, inbox: str) -> None:
     """Write each ``file_name``'s lines, in ``line_no`` order, as one text file under ``inbox``.
 
     Lines of one file go to one task (``repartition`` on the name), which
-    writes them in order into the file's own folder.
+    writes them in order into the file's own folder. These folders are grouped,
+    so that a listing of the inbox takes a task per group, not one per file.
     """
-    rows = lines.select(F.col("file_name").alias("file"), "line_no", "line")
+    group = F.pmod(F.xxhash64("file_name"), F.lit(FILE_GROUPS)).alias("group")
+    rows = lines.select(group, F.col("file_name").alias("file"), "line_no", "line")
     (
         rows.repartition("file")
-        .sortWithinPartitions("file", "line_no")
-        .select("file", "line")
+        .sortWithinPartitions("group", "file", "line_no")
+        .select("group", "file", "line")
         .write.mode("append")
-        .partitionBy("file")
+        .partitionBy("group", "file")
         .text(inbox)
     )
 
