@@ -1,10 +1,10 @@
 """Per-user state kept current from the inbox streams.
 
-First deliveries and usage counts are streaming aggregations: Spark keeps the
-running minimum or count per key in the checkpoint's state store and emits
-only the keys a micro-batch changed (update mode); those rows are merged into a
-versioned table. The report is rebuilt from the streamed silver tables after
-each drain, so it follows both streams.
+First deliveries, usage counts and consent histories are versioned tables. A
+micro-batch is aggregated per key and merged into them by the same steps as a
+daily batch, so the tables themselves are the state, and the checkpoint only
+keeps which files were taken. The report is rebuilt from the streamed silver
+tables after each drain, so it follows both streams.
 """
 
 from __future__ import annotations
