@@ -73,10 +73,11 @@ def landing_day_of_path(path: str | Column) -> Column:
 
     Folders above the landing root may carry dates of their own.
     """
-    found = F.regexp_extract(col_of(path), r"^.*(?<!\d)(\d{4}/\d{2}/\d{2})/", 1)
-    return F.when(found == "", F.lit(None).cast("date")).otherwise(
-        F.to_date(F.substring(found, 1, 10), "yyyy/MM/dd")
-    )
+    # Nearly always the file's own folders name the day, which is much cheaper to see than to search the path.
+    own = F.substring(F.substring_index(col_of(path), "/", -4), 1, 11)
+    searched = F.nullif(F.regexp_extract(col_of(path), r"^.*(?<!\d)(\d{4}/\d{2}/\d{2})/", 1), F.lit(""))
+    found = F.when(own.rlike(r"^\d{4}/\d{2}/\d{2}/$"), own).otherwise(searched)
+    return F.to_date(F.substring(found, 1, 10), "yyyy/MM/dd")
 
 
 def all_not_null(*cols: str | Column) -> Column:

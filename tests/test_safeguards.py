@@ -9,6 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from lockerlake.functions.columns import landing_day_of_path
 from lockerlake.jobs import inbox, quality, report, runs, streams
 from lockerlake.plans import incremental
 from lockerlake.sources.feeds import CONSENT_LINES, DELIVERY_LINES, read_deliveries, read_table, valid_consents, valid_deliveries
@@ -95,3 +96,20 @@ def test_cohort_members_keep_their_stored_row(spark):
     usage, at_first = silver.init_locker_usage(deliveries, at), silver.init_consent_at_first(firsts, history, at)
     found = {r.user_id: r for r in incremental.daily_user_report(stored, firsts, usage, at_first, history, refresh).collect()}
     assert {u: (r.most_frequent_pl, r.num_users_when_first_parcel) for u, r in found.items()} == {"a": ("kept", 2), "b": ("L2", 2)}
+
+
+def test_landing_day_of_a_path(spark):
+    """The last day in a path counts, and only a file's further folders take a search of the path."""
+    day = "2025-02-03"
+    paths = {
+        "file:/lake/2024/01/01/landing/2025/02/03/part-0.parquet": day,
+        "2025/02/03/part-0.parquet": day,
+        "/lake/2025/02/03/hour=4/part-0.parquet": day,
+        "/lake/x2025/02/03/part-0.parquet": day,
+        "/lake/12025/02/03/part-0.parquet": None,
+        "/lake/2025/02/part-0.parquet": None,
+        "part-0.parquet": None,
+    }
+    rows = spark.createDataFrame([*[(p,) for p in paths], (None,)], "path string")
+    found = {r.path: r.day for r in rows.select("path", landing_day_of_path("path").cast("string").alias("day")).collect()}
+    assert found == {**paths, None: None}
