@@ -6,7 +6,15 @@ storage the session is configured for (local disk, HDFS, object stores).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+#: Codec of stored Parquet files. Random ids take about half the space that they take with Spark's default codec.
+CODEC = "zstd"
+
+
+def writer(df: DataFrame) -> DataFrameWriter:
+    """A writer for files that are kept."""
+    return df.write.option("compression", CODEC)
 
 
 def _fs_path(spark: SparkSession, path: str):

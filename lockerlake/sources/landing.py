@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lockerlake.functions.columns import landing_day_of_path, run_clock, source_file, utc_date
 from lockerlake.sources.feeds import CONSENT_SCHEMA, DELIVERY_SCHEMA
-from lockerlake.sources.files import list_dirs, move_dir, path_exists, remove_own
+from lockerlake.sources.files import list_dirs, move_dir, path_exists, remove_own, writer
 
 _DAY_DIR = re.compile(r"(\d{4})/(\d{2})/(\d{2})/?$")
 
@@ -44,14 +44,15 @@ def land_batches(rows: DataFrame, root: str, columns: list[str], day_col: str =
     All days are written by one job, partitioned by day into a staging folder
     whose day folders are then moved into place, so the source is scanned once
     however many days it spans. The days are read from the staging folder's
-    partition directories, not from a second pass over the rows. Rows are first
-    brought together by day, so a day gets few files, and a large day several.
+    partition directories, not from a second pass over the rows. Each task writes
+    the days of the rows that it reads: the feed is not shuffled, and a day gets
+    at most one file for each of the source's scan tasks.
     If a row has no day, or a target day folder already exists, the call fails
     before moving anything into place.
     """
     spark = rows.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    rows.select(*columns, day_col).hint("rebalance", day_col).write.partitionBy(day_col).parquet(staging)
+    writer(rows.select(*columns, day_col)).partitionBy(day_col).parquet(staging)
     prefix = f"{day_col}="
     found = {}
     for path in list_dirs(spark, f"{staging}/{prefix}*"):
@@ -155,7 +156,8 @@ def ingest_days(
         landing_day_of_path("source_file").alias("ingest_date"),
     )
     (
-        rows.write.mode("overwrite")
+        writer(rows)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
         .parquet(bronze_path)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,17 @@ def test_landing_under_a_dated_folder_keeps_each_day(spark, small_dir, tmp_path)
     assert len(files) <= 2 * len(days)
 
 
+def test_landing_writes_days_where_they_are_read(spark, small_dir, tmp_path):
+    """Each task writes its own rows of a day, so that the feed is not shuffled."""
+    root = str(tmp_path / "land")
+    rows = read_deliveries(spark, small_dir).limit(40).withColumn("landing_date", F.lit(dt.date(2025, 2, 1)))
+    land_batches(rows.repartition(4), root, DELIVERY_FEED.columns)
+    files = glob.glob(f"{root}/2025/02/01/*.parquet")
+    assert len(files) == 4
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+    assert spark.read.parquet(root + "/2025/02/01").count() == 40
+
+
 def test_rows_without_a_landing_day_are_refused(spark, small_dir, tmp_path):
     rows = read_deliveries(spark, small_dir).withColumn("landing_date", F.when(F.col("user_id") > "usr_8", F.col("landing_date")))
     with pytest.raises(ValueError, match="without a landing day"):
