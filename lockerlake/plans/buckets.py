@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lockerlake.sources.files import list_dirs, make_dir
+from lockerlake.sources.files import list_dirs, make_dir, writer
 
 #: Key buckets of a table. A table for many more users takes more, so that a bucket stays small.
 BUCKETS = 16
@@ -74,6 +74,6 @@ class VersionedTable:
         Those of ``buckets`` without a row are empty from this version on.
         """
         rows = df.select(*self.schema.fieldNames(), self.bucket().alias("bucket")).hint("rebalance", "bucket")
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(self.folder(version))
+        writer(rows).mode("overwrite").partitionBy("bucket").parquet(self.folder(version))
         for bucket in buckets:
             make_dir(df.sparkSession, f"{self.folder(version)}/bucket={bucket}")

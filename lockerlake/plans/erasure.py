@@ -22,7 +22,7 @@ from lockerlake.functions.columns import landing_day_of_path
 from lockerlake.plans.runs import SCHEMAS, USER_REPORT, Lake, partitions, stored_schema
 from lockerlake.plans.silver import cohort_sizes
 from lockerlake.plans.storage import new_run_dir, partition_folder, replace_partitions
-from lockerlake.sources.files import list_dirs, path_exists, remove_own
+from lockerlake.sources.files import list_dirs, path_exists, remove_own, writer
 from lockerlake.sources.landing import CONSENT_FEED, DELIVERY_FEED, Feed, day_dir, landing_days, scan_landing
 
 #: Landing folders replaced at a time.
@@ -73,12 +73,12 @@ def erase_from_landing(spark: SparkSession, feed: Feed, root: str, users: DataFr
         return []
     left = scan_landing(spark, root, held, feed.schema).join(users, "user_id", "left_anti")
     copy = new_run_dir(spark, "erasure")
-    left.select(*feed.columns, day.alias("day")).hint("rebalance", "day").write.partitionBy("day").parquet(copy)
+    writer(left.select(*feed.columns, day.alias("day")).hint("rebalance", "day")).partitionBy("day").parquet(copy)
 
     def replace(value) -> None:
         own = f"{copy}/day={value}"
         rest = spark.read.schema(feed.schema).parquet(own) if path_exists(spark, own) else spark.createDataFrame([], feed.schema)
-        rest.write.mode("overwrite").parquet(day_dir(root, value))
+        writer(rest).mode("overwrite").parquet(day_dir(root, value))
 
     with ThreadPoolExecutor(PARALLEL) as pool:
         list(pool.map(replace, held))

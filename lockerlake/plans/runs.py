@@ -42,6 +42,7 @@ from lockerlake.plans.buckets import BUCKETS, VersionedTable
 from lockerlake.plans.report import assemble_report
 from lockerlake.plans.storage import replace_partitions
 from lockerlake.sources.feeds import consent_is_valid, delivery_is_valid
+from lockerlake.sources.files import writer
 from lockerlake.sources.landing import (
     CONSENT_FEED,
     DELIVERY_FEED,
@@ -186,7 +187,7 @@ class Lake:
     def write(self, df: DataFrame, table: str, day: _dt.date, buckets: list[int] | None = None) -> None:
         """Store a table after the run of ``day``; of a state table, all buckets or the given ones."""
         if table == USER_REPORT:
-            df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(self.snapshot_path(table, day))
+            writer(df.select(*SCHEMAS[table].fieldNames())).mode("overwrite").parquet(self.snapshot_path(table, day))
         else:
             self.state(table).write(df, day, range(self.buckets) if buckets is None else buckets)
 
@@ -207,7 +208,7 @@ class Lake:
         plans start from stored files rather than from the whole lineage.
         """
         path = f"{self.root}/work/{name}/snapshot_date={day.isoformat()}"
-        df.write.mode("overwrite").parquet(path)
+        writer(df).mode("overwrite").parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def publish(self, spark: SparkSession, day: _dt.date) -> None:

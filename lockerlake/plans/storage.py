@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lockerlake.sources.files import writer
+
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -67,7 +69,7 @@ def replace_partitions(rows: DataFrame, path: str, parts: list[str], emptied: li
     the new ones are complete, so a write that fails leaves the table as it was.
     ``emptied`` names the folders of partitions that are left without a row.
     """
-    write = rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write = writer(rows.hint("rebalance", *parts)).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     write.partitionBy(*parts).parquet(path)
     empty = rows.sparkSession.createDataFrame([], T.StructType([f for f in rows.schema if f.name not in parts]))
     for folder in emptied:
