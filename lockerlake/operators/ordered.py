@@ -20,9 +20,12 @@ from lockerlake.functions.columns import col_of
 #: the cross-slice summary holds at most 24 rows per key and day.
 SLICE_MICROS = 3_600_000_000
 
-#: A key is heavy if it holds more rows than this and over a ``HEAVY_SHARE`` of all.
+#: A key is heavy if it holds more rows than this.
 HEAVY_ROWS = 500_000
-HEAVY_SHARE = 0.001
+#: Heavy keys that are cut into slices.
+MAX_HEAVY = 1000
+#: Cells in which rows are counted by a hash of their key.
+CELLS = 1 << 16
 
 _SLICE = "_slice"
 
@@ -33,12 +36,18 @@ def time_slice(ts: str | Column, slice_micros: int = SLICE_MICROS) -> Column:
 
 
 def heavy_keys(df: DataFrame, key: str) -> list:
-    """The keys whose rows are too many for one task; never more than ``1 / HEAVY_SHARE``."""
-    if df.count() <= HEAVY_ROWS:
+    """The keys whose rows are too many for one task; the ``MAX_HEAVY`` largest at most.
+
+    Rows are first counted by a hash of their key, in one pass with a small
+    result. Only keys in a crowded cell are then counted one by one.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(CELLS))
+    cells = df.groupBy(cell.alias("_cell")).agg(F.count(F.lit(1)).alias("_rows"))
+    crowded = [r[0] for r in cells.filter(F.col("_rows") > HEAVY_ROWS).collect()]
+    if not crowded:
         return []
-    often = df.select(key).freqItems([key], HEAVY_SHARE).first()[0]
-    counts = df.filter(F.col(key).isin(often)).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return [r[0] for r in counts.filter(F.col("_rows") > HEAVY_ROWS).collect()]
+    counts = df.filter(F.col(key).isNotNull() & cell.isin(crowded)).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return [r[0] for r in counts.filter(F.col("_rows") > HEAVY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HEAVY).collect()]
 
 
 def _sliced(df: DataFrame, key: str, heavy: list, slice_: Column) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from lockerlake.jobs import records
+from lockerlake.operators import ordered
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -36,3 +37,20 @@ def test_a_late_withdrawal_splits_what_was_known(spark):
         (False, 3, 5, 7, None), (True, 5, None, 5, 6), (False, 5, None, 6, None),
     }
     assert [tuple(r) for r in records.wrongly_open(found).collect()] == [("u", on(3), on(5), 3)]
+
+
+def test_looking_for_heavy_users_reads_the_records_once(spark, monkeypatch):
+    """Records may be costly to parse, so they are not read again unless some user may have too many."""
+    monkeypatch.setattr(ordered, "HEAVY_ROWS", 5)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(40).selectExpr("concat('u', id % 20) AS user_id").mapInPandas(counted, "user_id string")
+    assert ordered.heavy_keys(rows, "user_id") == []
+    assert read.value == 40
+    many = rows.unionByName(spark.range(9).selectExpr("'u3' AS user_id")).unionByName(spark.range(9).selectExpr("CAST(NULL AS string) AS user_id"))
+    assert ordered.heavy_keys(many, "user_id") == ["u3"]
