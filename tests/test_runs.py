@@ -128,6 +128,18 @@ def test_change_feed_matches_reference_sql(spark, folder, request):
     assert_same_rows(runs.report_change_feed(spark, data_dir), data_dir, runs.REPORT_CHANGE_FEED_SQL)
 
 
+def shuffles_by_user(df):
+    """The shuffles by ``user_id`` in a plan, as printed; one that is printed twice runs once."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
+
+
+def test_change_feed_moves_its_rows_once(spark, small_dir):
+    """Steps on users work on the feeds as first dealt out by user."""
+    found = shuffles_by_user(runs.report_change_feed(spark, small_dir))
+    assert found and all("REPARTITION_BY_NUM" in line for line in found)
+
+
 def test_change_feed_follows_late_rows_and_overtaking_lockers(spark):
     """Made-up feeds of one user, whose first delivery moves twice while two lockers take turns in the lead."""
     from lockerlake.plans.change_feed import changes_by_day
