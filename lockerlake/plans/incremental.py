@@ -179,7 +179,8 @@ def daily_user_report(
 
     Users with batch rows of their own (reasons 1 and 2) are recomputed from
     the updated silver tables. For the others (reason 3) only the size of their
-    cohort can differ, so their stored row is kept and given the new size.
+    cohort can differ, so their stored row is kept. Every row then takes its
+    cohort's size, which is the stored one where nobody came or went.
     """
     keys = refresh.filter("reason < 3").select("user_id")
     firsts_r = firsts.join(keys, "user_id", "left_semi")
@@ -192,6 +193,5 @@ def daily_user_report(
     current_r = current_consent(history.join(keys, "user_id", "left_semi"))
     sizes = cohort_sizes(firsts)
     rows = assemble_report(firsts_r, top_r, at_first_r, current_r, sizes)
-    others = state.join(refresh.filter("reason = 3").select("user_id"), "user_id", "left_semi")
-    resized = with_cohort_sizes(others.drop("num_users_when_first_parcel"), sizes)
-    return merge_upsert(state, rows.unionByName(resized), ["user_id"])
+    merged = merge_upsert(state, rows, ["user_id"])
+    return with_cohort_sizes(merged.drop("num_users_when_first_parcel"), sizes).select(*state.columns)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lockerlake.jobs import catalog, report, runs
 from lockerlake.jobs.params import BATCH_AFTER, BATCH_THROUGH, FOLD_START, RUN_TS_THROUGH, end_of_day
+from lockerlake.plans import incremental
+from lockerlake.plans.runs import CONSENT_AT_FIRST, CONSENT_HISTORY, FIRST_DELIVERY, LOCKER_USAGE, SCHEMAS, USER_REPORT
 from lockerlake.sources.feeds import read_table
 from tests.conftest import assert_same_rows, duck, rows_of
 
@@ -140,6 +142,14 @@ def test_change_feed_moves_its_rows_once(spark, small_dir):
     assert found and all("REPARTITION_BY_NUM" in line for line in found)
 
 
+def test_daily_report_takes_the_stored_report_once(spark):
+    names = (USER_REPORT, FIRST_DELIVERY, LOCKER_USAGE, CONSENT_AT_FIRST, CONSENT_HISTORY)
+    refresh = spark.createDataFrame([], "user_id string, reason int")
+    updated = incremental.daily_user_report(*[spark.createDataFrame([], SCHEMAS[name]) for name in names], refresh)
+    sources = re.findall(r"(?:LogicalRDD|LocalRelation).*", updated._jdf.queryExecution().analyzed().toString())
+    assert len([line for line in sources if "num_users_when_first_parcel" in line]) == 1
+
+
 def test_change_feed_follows_late_rows_and_overtaking_lockers(spark):
     """Made-up feeds of one user, whose first delivery moves twice while two lockers take turns in the lead."""
     from lockerlake.plans.change_feed import changes_by_day
