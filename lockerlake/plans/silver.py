@@ -119,14 +119,13 @@ def consent_at_first(firsts: DataFrame, history: DataFrame) -> DataFrame:
     no version was in force (or the user has no consent row at all).
 
     A user has one first delivery, so the version in force is the last of those
-    that began by then: a join and a grouped maximum on ``user_id``, without
-    ordering anything.
+    that began by then: one join and a grouped maximum on ``user_id``, without
+    ordering anything and without moving the first deliveries twice.
     """
     facts = firsts.select("user_id", "timestamp_first_received_parcel", "date_first_received_parcel")
-    begun = non_empty_versions(history).join(facts.drop("date_first_received_parcel"), "user_id")
-    begun = begun.filter(F.col("start_timestamp") <= F.col("timestamp_first_received_parcel"))
-    last = F.max(F.struct("start_timestamp", "end_timestamp", "marketing_consent"))
-    found = facts.join(begun.groupBy("user_id").agg(last.alias("_last")), "user_id", "left")
+    begun = F.col("start_timestamp") <= F.col("timestamp_first_received_parcel")
+    last = F.max(F.when(begun, F.struct("start_timestamp", "end_timestamp", "marketing_consent")))
+    found = facts.join(non_empty_versions(history), "user_id", "left").groupBy(*facts.columns).agg(last.alias("_last"))
     return found.select(
         "user_id",
         F.coalesce(F.col("_last.marketing_consent"), F.lit(False)).alias("if_marketing_consent_when_first_parcel"),

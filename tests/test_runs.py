@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lockerlake.jobs import catalog, report, runs
 from lockerlake.jobs.params import BATCH_AFTER, BATCH_THROUGH, FOLD_START, RUN_TS_THROUGH, end_of_day
-from lockerlake.plans import incremental
+from lockerlake.plans import incremental, silver
 from lockerlake.plans.runs import CONSENT_AT_FIRST, CONSENT_HISTORY, FIRST_DELIVERY, LOCKER_USAGE, SCHEMAS, USER_REPORT
 from lockerlake.sources.feeds import read_table
 from tests.conftest import assert_same_rows, duck, rows_of
@@ -142,6 +142,18 @@ def test_change_feed_moves_its_rows_once(spark, small_dir):
     assert found and all("REPARTITION_BY_NUM" in line for line in found)
 
 
+def test_consent_at_first_moves_each_table_once(spark):
+    at = dt.datetime(2025, 1, 6, 12)
+    firsts = spark.createDataFrame([("a", "L1", at.date(), at, "init", at)], SCHEMAS[FIRST_DELIVERY])
+    history = spark.createDataFrame([("a", True, at, None, "current")], SCHEMAS[CONSENT_HISTORY])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert len(shuffles_by_user(silver.consent_at_first(firsts, history))) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_daily_report_takes_the_stored_report_once(spark):
     names = (USER_REPORT, FIRST_DELIVERY, LOCKER_USAGE, CONSENT_AT_FIRST, CONSENT_HISTORY)
     refresh = spark.createDataFrame([], "user_id string, reason int")
