@@ -51,14 +51,23 @@ def write_in_ranges(rows: DataFrame, path: str, files: int, *order: str | Column
     rows.repartitionByRange(files, *order, F.xxhash64(*rows.columns)).write.parquet(path)
 
 
+def file_ranges(stored: DataFrame, column: str) -> DataFrame:
+    """The smallest and largest value of ``column`` in each file of a stored table, as (file, low, high).
+
+    Spark sorts rows to find the smallest text of a group. Files are told apart
+    by a hash of their path, as the sort would hold the whole path for each row.
+    """
+    file = F.xxhash64(F.col("_metadata.file_path"))
+    return stored.groupBy(file.alias("file")).agg(F.min(column).alias("low"), F.max(column).alias("high"))
+
+
 def files_opened(stored: DataFrame, column: str) -> DataFrame:
     """(files, lookups, mean_files) for looking up each distinct value of ``column`` in a stored table.
 
     A lookup opens the files whose smallest and largest value enclose its own.
     The ranges, one per file, are few; the values are checked where they lie.
     """
-    file = F.col("_metadata.file_path")
-    ranges = stored.groupBy(file.alias("file")).agg(F.min(column).alias("low"), F.max(column).alias("high")).collect()
+    ranges = file_ranges(stored, column).collect()
     spans = [F.struct(F.lit(r["low"]).alias("low"), F.lit(r["high"]).alias("high")) for r in ranges if r["low"] is not None]
     opened = F.size(F.filter(F.array(*spans), lambda s: F.col(column).between(s["low"], s["high"]))) if spans else F.lit(0)
     values = stored.select(column).filter(F.col(column).isNotNull()).distinct()

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from lockerlake.jobs import lockers
+from lockerlake.plans.clustering import file_ranges
 from lockerlake.plans.counted_once import deliveries_once, later_copies
 from lockerlake.sources.feeds import read_deliveries
 from tests.conftest import duck, rows_of, sql_rows
@@ -57,6 +58,14 @@ def test_clustered_files_serve_both_lookups(spark, small_dir, tmp_path, monkeypa
     assert found["clustered", "user_id"]["mean_files"] == pytest.approx(exact)
 
 
+def test_ranges_are_found_without_carrying_paths(spark, tmp_path):
+    for part, ids in {"a": ["u2", None, "u10"], "b": ["u3"], "c": [None]}.items():
+        spark.createDataFrame([(i,) for i in ids], "user_id string").coalesce(1).write.parquet(str(tmp_path / part))
+    ranges = file_ranges(spark.read.parquet(*[str(tmp_path / part) for part in "abc"]), "user_id")
+    assert dict(ranges.dtypes)["file"] == "bigint"
+    assert sorted((r.low or "", r.high or "") for r in ranges.collect()) == [("", ""), ("u10", "u2"), ("u3", "u3")]
+
+
 def test_copies_of_a_delivery(spark):
     at, on = dt.datetime(2025, 2, 1, 9), lambda day: dt.date(2025, 2, day)
     rows = [("u", "L", at, on(3), "batch"), ("u", "L", at, on(2), "inbox"), ("u", "L", at, on(9), "batch"), ("u", None, at, on(1), "batch"), ("v", "L", at, on(1), "batch")]
